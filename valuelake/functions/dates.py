@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit(_dt.date(1970, 1, 1))
+_EPOCH_DAY = _dt.date(1970, 1, 1)
 
 
 def _col(c: Column | str) -> Column:
@@ -17,7 +17,7 @@ def _col(c: Column | str) -> Column:
 def epoch_to_utc_date(seconds: Column | str) -> Column:
     """UTC calendar date of epoch seconds (1704153599 -> 2024-01-01) in any zone."""
     days = F.floor(_col(seconds) / F.lit(86400)).cast("int")
-    return F.date_add(_EPOCH, days)
+    return F.date_add(F.lit(_EPOCH_DAY), days)
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -30,7 +30,12 @@ from valuelake.rules import MetricRules
 
 COMPANY = ["cik", "form"]
 GROUP = ["cik", "form", "metric"]
-TIE_ORDER = [F.col("priority"), F.col("line_no"), F.col("statement_type"), F.col("value")]
+TIE_COLUMNS = ["priority", "line_no", "statement_type", "value"]
+
+
+def _ties() -> list[Column]:
+    """Tie order used everywhere after the date: priority, line_no, statement, value."""
+    return [F.col(c) for c in TIE_COLUMNS]
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -198,14 +203,14 @@ class Resolution:
 
 def cap_candidates(matches: DataFrame, periods: int = 5, factor: int = 5) -> DataFrame:
     """Newest ``factor * periods`` matched rows per company-metric, numbered ``rank``."""
-    w = Window.partitionBy(*GROUP).orderBy(F.col("end_date").desc(), *TIE_ORDER)
+    w = Window.partitionBy(*GROUP).orderBy(F.col("end_date").desc(), *_ties())
     return (matches.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= F.lit(factor * periods)))
 
 
 def best_per_period(capped: DataFrame) -> DataFrame:
     """One row per company, metric and date: smallest priority, then tie order."""
-    w = Window.partitionBy(*GROUP, "end_date").orderBy(*TIE_ORDER)
+    w = Window.partitionBy(*GROUP, "end_date").orderBy(*_ties())
     return (capped.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1).drop("_rn", "rank"))
 
@@ -254,7 +259,7 @@ def lower_bound_drops(best: DataFrame, rules: MetricRules) -> DataFrame:
 
 def latest_periods(bounded: DataFrame, periods: int = 5) -> DataFrame:
     """Newest ``periods`` dates per company-metric, ``pos`` 1 = newest."""
-    w = Window.partitionBy(*GROUP).orderBy(F.col("end_date").desc(), *TIE_ORDER)
+    w = Window.partitionBy(*GROUP).orderBy(F.col("end_date").desc(), *_ties())
     return (bounded.withColumn("pos", F.row_number().over(w))
             .filter(F.col("pos") <= F.lit(periods))
             .select(*schemas.SERIES.fieldNames()))

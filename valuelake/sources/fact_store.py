@@ -47,14 +47,25 @@ class FactStore:
     ``key`` defaults to (cik, form, statement_type, concept_id, end_date). The
     older four-column key (cik, concept_id, end_date, form) is available with
     ``by_statement=True``, where the statement order breaks ties within a filing.
+
+    With ``provenance=True`` the store also keeps each row's ``filed`` and
+    ``accession`` and a merge keeps the row of the newest filing whichever side it
+    is on, so an older filing arriving later never replaces a newer one and the
+    result does not depend on arrival order or batch split.
     """
 
     def __init__(self, spark: SparkSession, root: str,
-                 key: Sequence[str] = tuple(schemas.FACT_KEY), by_statement: bool = False):
+                 key: Sequence[str] = tuple(schemas.FACT_KEY), by_statement: bool = False,
+                 provenance: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.by_statement = by_statement
+        self.provenance = provenance
+        self.columns = schemas.FACTS.fieldNames() + (["filed", "accession"] if provenance else [])
+        self.schema = schemas.struct(*[(f.name, f.dataType) for f in schemas.FACTS.fields],
+                                     *([("filed", schemas.DT), ("accession", schemas.S)]
+                                       if provenance else []))
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:06d}"
@@ -65,13 +76,17 @@ class FactStore:
 
     def read(self) -> DataFrame:
         """The newest committed version; an empty typed table when there is none."""
+        return self.read_all().select(*schemas.FACTS.fieldNames())
+
+    def read_all(self) -> DataFrame:
+        """The newest committed version with every stored column."""
         v = self.latest_version()
         if v is None:
-            return self.spark.createDataFrame([], schemas.FACTS)
-        return self.spark.read.schema(schemas.FACTS).parquet(self.version_path(v))
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.version_path(v))
 
     def _order(self, tag: int, with_source: bool):
-        cols = [F.lit(tag).alias("tag")]
+        cols = [] if self.provenance else [F.lit(tag).alias("tag")]
         if with_source:
             cols += [F.col("filed"), F.col("accession")]
             if self.by_statement:
@@ -94,9 +109,9 @@ class FactStore:
         replace stored rows of equal key. One aggregate does both, so there is a
         single shuffle on the key with map-side combining.
         """
-        fields = schemas.FACTS.fieldNames()
+        fields = self.columns
         payload = [c for c in fields if c not in self.key]
-        stored = self.read().select(*fields, self._order(0, False).alias("_o"))
+        stored = self.read_all().select(*fields, self._order(0, self.provenance).alias("_o"))
         fresh = batch.select(*fields, self._order(1, True).alias("_o"))
         both = stored.unionByName(fresh)
         agg = both.groupBy(*self.key).agg(
@@ -115,4 +130,4 @@ class FactStore:
         current = self.latest_version()
         target = self.version_path((current or 0) + 1)
         merged.write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(schemas.FACTS).parquet(target)
+        return self.read()
