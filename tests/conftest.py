@@ -59,8 +59,13 @@ def _norm(v):
     return v
 
 
+def normed(rows) -> list[tuple]:
+    """Rows with floats rounded for comparison, sorted."""
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
 def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
+    return normed(df.collect())
 
 
 def sql_rows(folder: str, sql: str, columns: list[str]) -> list[tuple]:

@@ -132,7 +132,7 @@ _PICK = T.StructType([
 ])
 
 
-def greedy_assignment(scores: DataFrame) -> DataFrame:
+def greedy_assignment(scores: DataFrame, max_aliases: int) -> DataFrame:
     """Greedy one-to-one assignment of labels to aliases per company-metric.
 
     Aliases go in priority order; each takes its best label (highest score, ties to
@@ -141,11 +141,14 @@ def greedy_assignment(scores: DataFrame) -> DataFrame:
     ever be chosen: keeping those is exact and bounds each group by the number of
     aliases (p + 1 summed over positions), whatever the vocabulary size. The kept
     pairs are sorted and folded in the JVM with ``aggregate``.
+
+    ``max_aliases`` (the longest alias list) is also applied as a literal limit,
+    which lets Spark keep only the top rows of each alias before the shuffle.
     """
     per_alias = Window.partitionBy(*GROUP, "priority").orderBy(
         F.col("score").desc(), F.col("normalized"))
-    kept = (scores.repartition(*GROUP)
-            .withColumn("_rk", F.row_number().over(per_alias))
+    kept = (scores.withColumn("_rk", F.row_number().over(per_alias))
+            .filter(F.col("_rk") <= F.lit(max_aliases))
             .filter(F.col("_rk") <= F.col("priority") + 1))
     pick = F.struct(F.col("priority").cast("int").alias("priority"),
                     (-F.col("score")).alias("neg_score"), "normalized", "alias", "concept_id", "score")
@@ -192,7 +195,7 @@ class Resolution:
         self.threshold = threshold
         self.exact = exact_matches(facts, self.rules)
         self.scores = fuzzy_label_scores(facts, self.exact, self.rules, threshold)
-        self.assignment = greedy_assignment(self.scores)
+        self.assignment = greedy_assignment(self.scores, self.rules.max_aliases)
         self.fuzzy = fuzzy_matches(facts, self.assignment, self.rules)
         self.matches = self.exact.unionByName(self.fuzzy)
         self.capped = cap_candidates(self.matches, periods)

@@ -171,6 +171,11 @@ class MetricRules:
     def metrics(self) -> list[str]:
         return [r[0] for r in self.rows]
 
+    @property
+    def max_aliases(self) -> int:
+        """Length of the longest alias list."""
+        return max((len(r[1]) for r in self.rows), default=1)
+
     @property
     def any_unscoped(self) -> bool:
         """True when some metric matches on every statement."""
