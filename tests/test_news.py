@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from conftest import data_dir, duck
@@ -178,3 +179,19 @@ def test_peer_percentiles_within_rank_error(spark):
             lo = min(max(int(-(-(p - 0.01) * n // 1)), 1), n)
             hi = min(max(int(-(-(p + 0.01) * n // 1)), 1), n)
             assert vals[lo - 1] <= v <= vals[hi - 1]
+
+
+def _brute_sentiment(text):
+    from valuelake.operators.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS
+    words = regex.split(r"[^\p{L}\p{Nd}']+", (text or "").lower())
+    pos = sum(w in POSITIVE_WORDS for w in words)
+    neg = sum(w in NEGATIVE_WORDS for w in words)
+    return pos, neg, ((pos - neg) / (pos + neg) if pos + neg else 0.0)
+
+
+def test_sentiment_matches_word_counts(spark):
+    d = data_dir("sf0.01")
+    items = news.scored_items(spark, d).collect()
+    assert {r.source for r in items} == {"news", "post"}
+    for r in items:
+        assert (r.positive, r.negative, r.sentiment) == _brute_sentiment(r.text)

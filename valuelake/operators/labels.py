@@ -34,11 +34,10 @@ def label_vocabulary(facts: DataFrame, per_statement: bool = True) -> DataFrame:
     ``statement_type`` is null.
     """
     keys = ["cik", "form", "statement_type"] if per_statement else ["cik", "form"]
-    distinct = facts.select(*keys, "concept_id").distinct()
-    vocab = (distinct.withColumn("normalized", normalize_label("concept_id"))
+    vocab = (facts.select(*keys, "concept_id", normalize_label("concept_id").alias("normalized"))
              .groupBy(*keys, "normalized")
              .agg(F.max("concept_id").alias("concept_id"),
-                  F.count(F.lit(1)).alias("n_labels")))
+                  F.size(F.collect_set("concept_id")).cast("long").alias("n_labels")))
     if not per_statement:
         vocab = vocab.withColumn("statement_type", F.lit(None).cast("string"))
     return vocab.select("cik", "form", "statement_type", "normalized", "concept_id", "n_labels")

@@ -27,6 +27,7 @@ from valuelake import schemas
 from valuelake.functions import any_contains, label_score, match_key, normalize_label, words
 from valuelake.operators.labels import label_vocabulary
 from valuelake.rules import MetricRules
+from valuelake.sources.literal import literal_frame
 
 COMPANY = ["cik", "form"]
 GROUP = ["cik", "form", "metric"]
@@ -49,10 +50,14 @@ def companies_of(facts: DataFrame) -> DataFrame:
 
 def alias_table(spark: SparkSession, rules: MetricRules) -> DataFrame:
     """One row per metric and alias position: (metric, priority, alias, statement_type, match_key)."""
-    r = rules.frame(spark)
-    return (r.select("metric", "statement_type", F.posexplode("aliases").alias("priority", "alias"))
+    cache = rules.__dict__.setdefault("_aliases", {})
+    if id(spark) not in cache:
+        r = rules.frame(spark)
+        cache[id(spark)] = (
+            r.select("metric", "statement_type", F.posexplode("aliases").alias("priority", "alias"))
             .select("metric", F.col("priority").cast("int").alias("priority"), "alias",
                     "statement_type", match_key("alias").alias("match_key")))
+    return cache[id(spark)]
 
 
 def metric_requests(companies: DataFrame, rules: MetricRules) -> DataFrame:
@@ -85,14 +90,6 @@ def exact_matches(facts: DataFrame, rules: MetricRules) -> DataFrame:
         "priority", "line_no", F.lit("exact").alias("match_kind"))
 
 
-def open_requests(facts: DataFrame, exact: DataFrame, rules: MetricRules) -> DataFrame:
-    """Company-metrics with no exact match on any date, with their rule columns."""
-    r = F.broadcast(rules.frame(_spark(facts)).select("metric", "statement_type", "excludes"))
-    done = exact.select(*GROUP).distinct()
-    return (companies_of(facts).crossJoin(r)
-            .join(done, GROUP, "left_anti"))
-
-
 def fuzzy_label_scores(facts: DataFrame, exact: DataFrame, rules: MetricRules,
                        threshold: float = 0.60) -> DataFrame:
     """Scores of candidate labels against aliases for company-metrics without exact rows.
@@ -100,21 +97,27 @@ def fuzzy_label_scores(facts: DataFrame, exact: DataFrame, rules: MetricRules,
     Candidates are the company's vocabulary on the home statement (every statement
     when the metric has none) whose normal form is non-empty and contains none of
     the metric's excluded substrings. Kept: ``score >= threshold`` and ``score > 0``.
+
+    The vocabulary meets the (broadcast) rules by statement; company-metrics that
+    matched exactly are then removed with an anti join on (cik, form, metric).
     """
     spark = _spark(facts)
-    todo = open_requests(facts, exact, rules)
+    r = F.broadcast(rules.frame(spark).select(
+        "metric", F.col("statement_type").alias("rule_statement"), "excludes"))
     parts = []
     if rules.any_scoped:
         vocab = label_vocabulary(facts, per_statement=True)
-        parts.append(vocab.join(todo.filter(F.col("statement_type").isNotNull()),
-                                ["cik", "form", "statement_type"]))
+        parts.append(vocab.join(r.filter(F.col("rule_statement").isNotNull()),
+                                vocab["statement_type"] == r["rule_statement"]))
     if rules.any_unscoped:
-        vocab_all = label_vocabulary(facts, per_statement=False).drop("statement_type")
-        parts.append(vocab_all.join(todo.filter(F.col("statement_type").isNull()), COMPANY))
+        vocab_all = label_vocabulary(facts, per_statement=False)
+        parts.append(vocab_all.crossJoin(r.filter(F.col("rule_statement").isNull())))
     cand = parts[0]
     for p in parts[1:]:
         cand = cand.unionByName(p)
     cand = cand.filter((F.col("normalized") != "") & ~any_contains("normalized", "excludes"))
+    done = exact.select(*GROUP).distinct()
+    cand = cand.join(done, GROUP, "left_anti")
     aliases = (alias_table(spark, rules).select("metric", "priority", "alias")
                .withColumn("alias_norm", normalize_label("alias")))
     aliases = aliases.withColumn("alias_words", words("alias_norm"))
@@ -254,8 +257,7 @@ def lower_bound_drops(best: DataFrame, rules: MetricRules) -> DataFrame:
     _, below = _bound_condition(rules)
     bounded = [m for m, (lo, _hi) in rules.bounds().items() if lo is not None]
     counts = (best.filter(below).groupBy("metric").agg(F.count(F.lit(1)).alias("n_dropped")))
-    spark = _spark(best)
-    names = spark.createDataFrame([(m,) for m in bounded], "metric string")
+    names = literal_frame(_spark(best), [(m,) for m in bounded], schemas.struct(("metric", schemas.S)))
     return (F.broadcast(names).join(counts, "metric", "left")
             .select("metric", F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped")))
 

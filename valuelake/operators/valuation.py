@@ -128,15 +128,18 @@ def value_scenarios(profiles: DataFrame, grid: DataFrame, years: int = YEARS) ->
 
 
 def value_companies(profiles: DataFrame, years: int = YEARS) -> DataFrame:
-    """Three generated scenario prices per ok company; one status row per other company."""
-    ok = price_breakdown(generate_scenarios(profiles), years).select(
-        "cik", "form", "status", "business_model", "scenario", *SCENARIO_COLUMNS, "price")
-    others = profiles.filter(F.col("status") != "ok").select(
-        "cik", "form", "status", F.lit(None).cast("string").alias("business_model"),
-        F.lit(None).cast("string").alias("scenario"),
-        *[F.lit(None).cast("double").alias(c) for c in SCENARIO_COLUMNS],
-        F.lit(None).cast("double").alias("price"))
-    return ok.unionByName(others)
+    """Three generated scenario prices per ok company; one status row per other company.
+
+    A single pass: ok rows explode into their three scenarios, other rows keep
+    one row with null scenario columns (``explode_outer`` of a null array).
+    """
+    ok = F.col("status") == "ok"
+    rows = (profiles.select("*", F.explode_outer(F.when(ok, scenario_array())).alias("_s"))
+            .select(*profiles.columns, "_s.*"))
+    priced = price_breakdown(rows, years)
+    return priced.select(
+        "cik", "form", "status", F.when(ok, F.col("business_model")).alias("business_model"),
+        "scenario", *SCENARIO_COLUMNS, F.when(ok, F.col("price")).alias("price"))
 
 
 def price_spread(profiles: DataFrame, years: int = YEARS) -> DataFrame:

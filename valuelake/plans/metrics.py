@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from valuelake import rules as R
+from valuelake import schemas
 from valuelake.operators import labels as lb
 from valuelake.operators import matching as mt
 from valuelake.plans.fundamentals import build_facts
 from valuelake.session import run_dir
 from valuelake.sources.fact_store import FactStore
+from valuelake.sources.literal import literal_frame
 
 _STORES: dict[tuple, str] = {}
 
@@ -35,10 +37,21 @@ def fact_store(spark: SparkSession, data_dir: str, form: str = "10-K",
     return FactStore(spark, root).read()
 
 
+_RULES: dict[tuple, R.MetricRules] = {}
+
+
+def rules_for(metrics: list[str] | None = None) -> R.MetricRules:
+    """Built-in rules of ``metrics`` (default: all twelve), one object per metric set."""
+    key = tuple(metrics or R.STANDARD_METRICS)
+    if key not in _RULES:
+        _RULES[key] = R.MetricRules(list(key))
+    return _RULES[key]
+
+
 def resolution(spark: SparkSession, data_dir: str, periods: int = 5,
                rules: R.MetricRules | None = None, form: str = "10-K",
                threshold: float = 0.60) -> mt.Resolution:
-    return mt.Resolution(fact_store(spark, data_dir, form), rules, periods, threshold)
+    return mt.Resolution(fact_store(spark, data_dir, form), rules or rules_for(), periods, threshold)
 
 
 def metric_series(spark: SparkSession, data_dir: str, periods: int = 5) -> DataFrame:
@@ -145,10 +158,14 @@ def bound_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.lower_bound_drops(res.best, res.rules)
 
 
+def metric_names(spark: SparkSession, metrics: list[str]) -> DataFrame:
+    """The metric names as a one-column literal table."""
+    return literal_frame(spark, [(m,) for m in metrics], schemas.struct(("metric", schemas.S)))
+
+
 def latest_values(series: DataFrame, companies: DataFrame, metrics: list[str]) -> DataFrame:
     """Newest value per company and metric; 0.0 and a null date when unresolved."""
-    spark = series.sparkSession
-    names = spark.createDataFrame([(m,) for m in metrics], "metric string")
+    names = metric_names(series.sparkSession, metrics)
     grid = companies.crossJoin(F.broadcast(names))
     first = series.filter(F.col("pos") == 1).select("cik", "form", "metric", "value", "end_date")
     return (grid.join(first, ["cik", "form", "metric"], "left")
@@ -168,7 +185,7 @@ BALANCE_METRICS = ["cash", "equity", "long_term_debt", "short_term_debt"]
 
 def income_statement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income-statement series; revenue is reported under the name 'revenues'."""
-    s = resolution(spark, data_dir, rules=R.MetricRules(INCOME_METRICS)).series
+    s = resolution(spark, data_dir, rules=rules_for(INCOME_METRICS)).series
     return s.select("cik", "form",
                     F.when(F.col("metric") == "revenue", F.lit("revenues"))
                     .otherwise(F.col("metric")).alias("metric"),
@@ -177,7 +194,7 @@ def income_statement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_sheet_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest cash, equity, long-term and short-term debt per company on one row."""
-    res = resolution(spark, data_dir, rules=R.MetricRules(BALANCE_METRICS))
+    res = resolution(spark, data_dir, rules=rules_for(BALANCE_METRICS))
     latest = latest_values(res.series, mt.companies_of(res.facts), BALANCE_METRICS)
     return (latest.groupBy("cik", "form").pivot("metric", BALANCE_METRICS)
             .agg(F.first("value")).select("cik", "form", *BALANCE_METRICS))
@@ -185,8 +202,7 @@ def balance_sheet_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_audit(series: DataFrame, companies: DataFrame, metrics: list[str]) -> DataFrame:
     """How each company-metric resolved and which raw labels supplied it."""
-    spark = series.sparkSession
-    names = spark.createDataFrame([(m,) for m in metrics], "metric string")
+    names = metric_names(series.sparkSession, metrics)
     grid = companies.crossJoin(F.broadcast(names))
     per = series.groupBy("cik", "form", "metric").agg(
         F.first("match_kind").alias("kind"),

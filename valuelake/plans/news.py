@@ -16,6 +16,7 @@ from valuelake import schemas
 from valuelake.operators import articles as ar
 from valuelake.operators import news as nw
 from valuelake.operators import posts as ps
+from valuelake.operators import sentiment as st
 from valuelake.plans.fundamentals import tracked_tickers
 from valuelake.session import run_dir
 from valuelake.sources import sinks
@@ -132,3 +133,28 @@ def weekly_post_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts mentioning each tracked ticker and their upvotes, per week, all forums."""
     return ps.weekly_attention(read_table(spark, data_dir, "forum_posts"),
                                tracked_tickers(spark, data_dir))
+
+
+def scored_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected headlines (titles of tracked tickers' news) and last week's matched posts."""
+    heads = (tracked_news(spark, data_dir)
+             .groupBy("ticker", F.col("uuid").alias("item_id"))
+             .agg(F.min("title").alias("text"))
+             .withColumn("source", F.lit("news")))
+    posts = (_matched(spark, data_dir)
+             .select("ticker", F.col("id").alias("item_id"),
+                     F.concat_ws(" ", "title", "selftext").alias("text"))
+             .withColumn("source", F.lit("post")))
+    items = heads.unionByName(posts)
+    return st.score_texts(items, F.col("text"))
+
+
+def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon sentiment of every collected headline and matched post, per ticker."""
+    return scored_items(spark, data_dir).select(
+        "ticker", "source", "item_id", "positive", "negative", "sentiment", "label")
+
+
+def ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and source: item count, mean sentiment, positive and negative counts."""
+    return st.ticker_summary(scored_items(spark, data_dir))

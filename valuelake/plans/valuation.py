@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelake import rules as R
 from valuelake.operators import profile as pf
 from valuelake.operators import valuation as va
-from valuelake.plans.metrics import resolution
+from valuelake.plans.metrics import resolution, rules_for
 from valuelake.sources.tables import read_table
 
 PROFILE_METRICS = ["revenue", "operating_cash_flow", "capex", "cash", "long_term_debt",
@@ -23,7 +22,7 @@ PROFILE_METRICS = ["revenue", "operating_cash_flow", "capex", "cash", "long_term
 
 def valuation_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved series of the six metrics a valuation reads (periods 5 requested)."""
-    return resolution(spark, data_dir, periods=5, rules=R.MetricRules(PROFILE_METRICS)).series
+    return resolution(spark, data_dir, periods=5, rules=rules_for(PROFILE_METRICS)).series
 
 
 def measures(spark: SparkSession, data_dir: str) -> DataFrame:

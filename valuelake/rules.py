@@ -12,6 +12,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from valuelake.sources.literal import literal_frame
+
 INCOME, BALANCE, CASH_FLOW = "Income Statement", "Balance Sheet", "Cash Flow"
 STATEMENT_TYPES = (INCOME, BALANCE, CASH_FLOW)
 
@@ -189,8 +191,15 @@ class MetricRules:
         return {r[0]: (r[4], r[5]) for r in self.rows if r[4] is not None or r[5] is not None}
 
     def frame(self, spark: SparkSession) -> DataFrame:
-        """One row per metric with its rule; small and fixed, so joins broadcast it."""
-        return spark.createDataFrame(self.rows, RULES_SCHEMA)
+        """One row per metric with its rule; small and fixed, so joins broadcast it.
+
+        Built once per session and rules object, then reused by every join.
+        """
+        cache = self.__dict__.setdefault("_frames", {})
+        key = id(spark)
+        if key not in cache:
+            cache[key] = literal_frame(spark, self.rows, RULES_SCHEMA)
+        return cache[key]
 
 
 def rules_frame(spark: SparkSession,
