@@ -31,11 +31,15 @@ from valuelake.sources.literal import literal_frame
 
 COMPANY = ["cik", "form"]
 GROUP = ["cik", "form", "metric"]
-TIE_COLUMNS = ["priority", "line_no", "statement_type", "value"]
+TIE_COLUMNS = ["priority", "line_no", "statement_type", "value", "concept_id"]
 
 
 def _ties() -> list[Column]:
-    """Tie order used everywhere after the date: priority, line_no, statement, value."""
+    """Tie order after the date: priority, line_no, statement, value.
+
+    The label comes last only so that rows equal in all of these are still
+    ordered the same way in every run and after any task retry.
+    """
     return [F.col(c) for c in TIE_COLUMNS]
 
 

@@ -43,12 +43,16 @@ def statement_schema(file_schema: T.StructType) -> T.StructType:
 
 
 def read_statements(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read wide statements: the file's footer names the columns, we fix the types.
+    """Read wide statements: the files' footers name the columns, we fix the types.
 
-    Only the footer is read to learn the column names; the scan itself uses
-    the explicit schema built from them.
+    Only footers are read to learn the column names (merged over all files, as
+    companies report different periods); the scan itself uses the explicit
+    schema built from them.
     """
-    footer = spark.read.format(fmt).load(path).schema
+    reader = spark.read.format(fmt)
+    if fmt == "parquet":
+        reader = reader.option("mergeSchema", "true")
+    footer = reader.load(path).schema
     return spark.read.format(fmt).schema(statement_schema(footer)).load(path)
 
 
