@@ -97,13 +97,13 @@ def approx_ticker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_post_mentions(spark: SparkSession, data_dir: str, as_of: str = AS_OF_POSTS) -> DataFrame:
     """Last week's finance-forum posts that mention each tracked ticker."""
     m = ps.recent_mentions(read_table(spark, data_dir, "forum_posts"),
-                           tracked_tickers(spark, data_dir), as_of)
+                           tracked_tickers(spark, data_dir), as_of, columns=[])
     return m.select("ticker", "id", "subreddit", "created")
 
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return ps.recent_mentions(read_table(spark, data_dir, "forum_posts"),
-                              tracked_tickers(spark, data_dir), AS_OF_POSTS)
+                              tracked_tickers(spark, data_dir), AS_OF_POSTS, columns=["score", "url"])
 
 
 def shape_posts(spark: SparkSession, data_dir: str) -> DataFrame:
