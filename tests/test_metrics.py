@@ -132,3 +132,30 @@ def test_candidate_cap_limits_dates(spark):
 def test_empty_normal_forms_never_match(spark):
     rules = R.MetricRules([R.MetricRequest("m", aliases=["x"], statement_type="")])
     assert _series(spark, [(IS, "(--)", 2025, 1)], "m", rules) == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_intermediate_steps_match_brute_force(spark, folder):
+    d = data_dir(folder)
+    steps = {}
+    resolve(_facts_dicts(metrics.fact_store(spark, d)), R.MetricRules().rows, steps=steps)
+    assert rows_of(metrics.fuzzy_label_scores(spark, d)) == normed(steps["scores"])
+    assert rows_of(metrics.fuzzy_label_assignment(spark, d)) == normed(steps["assignment"])
+    assert rows_of(metrics.metric_matches(spark, d)) == normed(steps["matches"])
+    assert rows_of(metrics.capped_candidates(spark, d)) == normed(steps["capped"])
+    assert rows_of(metrics.best_label_per_period(spark, d)) == normed(steps["best"])
+    exact = [r for r in steps["matches"] if r[-1] == "exact"]
+    assert rows_of(metrics.exact_label_matches(spark, d)) == normed(exact)
+
+
+def test_metric_requests_expand_every_alias(spark):
+    d = data_dir("odd")
+    got = metrics.metric_requests(spark, d)
+    companies = metrics.fact_store(spark, d).select("cik", "form").distinct().count()
+    per_company = sum(len(v) for v in R.METRIC_ALIASES.values())
+    assert got.count() == companies * per_company
+    dup = got.filter("metric = 'short_term_debt' AND alias = 'Short-term debt'").select("priority")
+    assert sorted({r.priority for r in dup.collect()}) == [1, 2]
+    keys = {r.alias: r.match_key for r in got.select("alias", "match_key").distinct().collect()}
+    assert keys["Long-Term Debt"] == "LongTerm Debt"
+    assert keys["Total stockholders’ equity"] == "Total stockholders equity"

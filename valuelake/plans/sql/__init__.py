@@ -31,6 +31,7 @@ JOB_SQL = {
     "tracked_tickers": "income_statement_tickers",
     "label_match_keys": "label_keys",
     "normalized_labels": "label_normal_forms",
+    "label_vocabulary": "label_vocabulary_per_statement",
     "clean_news_items": "news_items_cleaned",
     "clean_headlines": "headlines_cleaned",
     "daily_news_counts": "news_day_counts",
