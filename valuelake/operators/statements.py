@@ -30,16 +30,16 @@ def latest_filings(filings: DataFrame, n: int | None = 5,
     """Newest ``n`` filings per (cik, form) by filed, then accession, descending.
 
     ``forms`` restricts the forms compared exactly ('10-K' is not '10-K/A').
-    ``n=None`` keeps every filing. Adds ``rank`` (1 = newest).
+    Adds ``rank`` (1 = newest); the literal limit lets Spark keep only ``n`` rows
+    per company before the shuffle. ``n=None`` keeps every filing, unranked.
     """
     f = distinct_filings(filings)
     if forms is not None:
         f = f.filter(F.col("form").isin(list(forms)))
+    if n is None:
+        return f
     w = Window.partitionBy("cik", "form").orderBy(F.col("filed").desc(), F.col("accession").desc())
-    f = f.withColumn("rank", F.row_number().over(w))
-    if n is not None:
-        f = f.filter(F.col("rank") <= n)
-    return f
+    return f.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
 
 
 def statement_cells(wide: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -134,3 +134,20 @@ def annual_facts(wide: DataFrame, filings: DataFrame, form: str = "10-K",
     """Facts of each company's ``n_filings`` newest filings of ``form``, with ``filed``."""
     chosen = latest_filings(filings, n=n_filings, forms=[form])
     return filing_facts(wide, chosen)
+
+
+def scope_facts(facts: DataFrame, ciks: DataFrame | Sequence[str] | None = None,
+                form: str = "10-K", statement_type: str | None = None) -> DataFrame:
+    """Facts of the given companies, one form and optionally one statement.
+
+    ``ciks`` is a list of ids or a one-column (``cik``) table; a table is applied
+    as a semi join, so it is never collected to the driver.
+    """
+    out = facts.filter(F.col("form") == form)
+    if statement_type:
+        out = out.filter(F.col("statement_type") == statement_type)
+    if ciks is None:
+        return out
+    if isinstance(ciks, DataFrame):
+        return out.join(ciks.select("cik"), "cik", "left_semi")
+    return out.filter(F.col("cik").isin(list(ciks)))

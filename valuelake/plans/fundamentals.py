@@ -17,7 +17,7 @@ from valuelake.functions import clean_ticker, pad_cik
 from valuelake.operators import statements as st
 from valuelake.session import run_dir
 from valuelake.sources.fact_store import FactStore
-from valuelake.sources.tables import read_table
+from valuelake.sources.tables import read_statement_ids, read_table, table_path
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +124,7 @@ def scoped_facts(spark: SparkSession, data_dir: str, facts: DataFrame | None = N
     """Fact-store rows of the listed companies, one form and (optionally) one statement."""
     facts = facts if facts is not None else build_fact_store(spark, data_dir)
     companies = read_table(spark, data_dir, "companies").select(pad_cik("cik").alias("cik"))
-    out = facts.filter(F.col("form") == form)
-    if statement_type:
-        out = out.filter(F.col("statement_type") == statement_type)
-    return out.join(companies, "cik", "left_semi")
+    return st.scope_facts(facts, companies, form, statement_type)
 
 
 def normalized_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +135,7 @@ def normalized_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracked_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers whose news and posts are collected: those on income statements."""
-    wide = _wide(spark, data_dir)
+    wide = read_statement_ids(spark, table_path(data_dir, "statement_lines"))
     t = (wide.filter((F.col("statement_type") == rules.INCOME) & F.col("ticker").isNotNull())
          .select(clean_ticker("ticker").alias("ticker")))
     return t.filter(F.col("ticker") != "").distinct()

@@ -131,3 +131,13 @@ class FactStore:
         target = self.version_path((current or 0) + 1)
         merged.write.mode("errorifexists").parquet(target)
         return self.read()
+
+
+def register_facts(spark: SparkSession, root: str, view: str = "facts") -> DataFrame:
+    """Expose the newest committed version of the store at ``root`` to SQL as ``view``.
+
+    With no committed version the view is an empty table with the fact schema.
+    """
+    df = FactStore(spark, root).read()
+    df.createOrReplaceTempView(view)
+    return df

@@ -28,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(data_dir, name))
 
 
+def read_statement_ids(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Only the id columns of wide statements (no footer read needed)."""
+    schema = T.StructType([T.StructField(n, t, True) for n, t in schemas.STATEMENT_ID_FIELDS])
+    return spark.read.format(fmt).schema(schema).load(path)
+
+
 def statement_schema(file_schema: T.StructType) -> T.StructType:
     """Explicit schema of a wide statement file: typed id columns, text cells.
 
@@ -52,8 +58,14 @@ def read_statements(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     reader = spark.read.format(fmt)
     if fmt == "parquet":
         reader = reader.option("mergeSchema", "true")
+    if fmt == "csv":
+        # CSV columns match by position: files under ``path`` must share one header.
+        reader = reader.option("header", "true")
     footer = reader.load(path).schema
-    return spark.read.format(fmt).schema(statement_schema(footer)).load(path)
+    typed = spark.read.format(fmt).schema(statement_schema(footer))
+    if fmt == "csv":
+        typed = typed.option("header", "true")
+    return typed.load(path)
 
 
 def cell_columns(df: DataFrame, carry: tuple[str, ...] = ()) -> list[str]:
