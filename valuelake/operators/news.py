@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelake import schemas
-from valuelake.functions import clean_ticker, epoch_to_utc_date, stable_id
+from valuelake.functions import clean_ticker, epoch_to_utc_date, stable_id, week_start
 
 NEWS_COLUMNS = schemas.NEWS.fieldNames()
 LINK_PREFIX = "https://finance.newswire.example/news/"
@@ -93,3 +93,14 @@ def empty_body_reasons(collected: DataFrame, pages_text: DataFrame) -> DataFrame
               .when(~F.col("usable"), F.lit("bad_status"))
               .otherwise(F.lit("no_text")))
     return joined.select("ticker", "link", reason.alias("reason"))
+
+
+def weekly_feed_counts(items: DataFrame, headlines: DataFrame) -> DataFrame:
+    """Distinct feed items and headline links per ticker and UTC week (Monday)."""
+    i = (items.select(clean_ticker("ticker").alias("ticker"),
+                      week_start(epoch_to_utc_date("providerPublishTime")).alias("week_start"), "uuid")
+         .groupBy("ticker", "week_start").agg(F.count_distinct("uuid").alias("n_news_items")))
+    h = (headlines.select(clean_ticker("ticker").alias("ticker"),
+                          week_start(F.to_date("Date")).alias("week_start"), "Link")
+         .groupBy("ticker", "week_start").agg(F.count_distinct("Link").alias("n_headlines")))
+    return i.join(h, ["ticker", "week_start"], "full")

@@ -17,6 +17,7 @@ from valuelake.operators import articles as ar
 from valuelake.operators import news as nw
 from valuelake.operators import posts as ps
 from valuelake.operators import sentiment as st
+from valuelake.functions import clean_ticker, pad_cik
 from valuelake.plans.fundamentals import tracked_tickers
 from valuelake.session import run_dir
 from valuelake.sources import sinks
@@ -158,3 +159,24 @@ def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and source: item count, mean sentiment, positive and negative counts."""
     return st.ticker_summary(scored_items(spark, data_dir))
+
+
+def company_news_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly news items, headlines and forum posts per company of the company table.
+
+    Joins the company universe (cik, cleaned ticker) to per-ticker weekly counts
+    of both news feeds and of posts mentioning the ticker (any forum, each post
+    once as of its latest fetch). Weeks start on Monday (UTC).
+    """
+    companies = (read_table(spark, data_dir, "companies")
+                 .select(pad_cik("cik").alias("cik"), clean_ticker("ticker").alias("ticker"))
+                 .filter(F.col("ticker").isNotNull() & (F.col("ticker") != "")))
+    feeds = nw.weekly_feed_counts(read_table(spark, data_dir, "news_items"),
+                                  read_table(spark, data_dir, "headlines"))
+    posts = ps.weekly_attention(read_table(spark, data_dir, "forum_posts"),
+                                companies.select("ticker").distinct()).select("ticker", "week_start", "n_posts")
+    weekly = feeds.join(posts, ["ticker", "week_start"], "full")
+    return (companies.join(weekly, "ticker")
+            .select("cik", "ticker", "week_start",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                      for c in ("n_news_items", "n_headlines", "n_posts")]))

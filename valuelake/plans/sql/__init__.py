@@ -37,6 +37,7 @@ JOB_SQL = {
     "daily_news_counts": "news_day_counts",
     "ticker_post_mentions": "recent_post_mentions",
     "weekly_post_attention": "weekly_mentions",
+    "company_news_coverage": "company_weekly_coverage",
 }
 
 
