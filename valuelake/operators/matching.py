@@ -19,6 +19,8 @@ reuse one shuffle.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -192,7 +194,11 @@ def fuzzy_matches(facts: DataFrame, assignment: DataFrame, rules: MetricRules) -
 
 
 class Resolution:
-    """Every intermediate of metric resolution, built lazily as one plan."""
+    """Every intermediate of metric resolution, built lazily as one plan.
+
+    Each step is built on first access, so asking for an early step (say the
+    exact matches) does not plan the later ones.
+    """
 
     def __init__(self, facts: DataFrame, rules: MetricRules | None = None,
                  periods: int = 5, threshold: float = 0.60):
@@ -200,15 +206,42 @@ class Resolution:
         self.rules = rules or MetricRules()
         self.periods = periods
         self.threshold = threshold
-        self.exact = exact_matches(facts, self.rules)
-        self.scores = fuzzy_label_scores(facts, self.exact, self.rules, threshold)
-        self.assignment = greedy_assignment(self.scores, self.rules.max_aliases)
-        self.fuzzy = fuzzy_matches(facts, self.assignment, self.rules)
-        self.matches = self.exact.unionByName(self.fuzzy)
-        self.capped = cap_candidates(self.matches, periods)
-        self.best = best_per_period(self.capped)
-        self.bounded = apply_bounds(self.best, self.rules)
-        self.series = latest_periods(self.bounded, periods)
+
+    @cached_property
+    def exact(self) -> DataFrame:
+        return exact_matches(self.facts, self.rules)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return fuzzy_label_scores(self.facts, self.exact, self.rules, self.threshold)
+
+    @cached_property
+    def assignment(self) -> DataFrame:
+        return greedy_assignment(self.scores, self.rules.max_aliases)
+
+    @cached_property
+    def fuzzy(self) -> DataFrame:
+        return fuzzy_matches(self.facts, self.assignment, self.rules)
+
+    @cached_property
+    def matches(self) -> DataFrame:
+        return self.exact.unionByName(self.fuzzy)
+
+    @cached_property
+    def capped(self) -> DataFrame:
+        return cap_candidates(self.matches, self.periods)
+
+    @cached_property
+    def best(self) -> DataFrame:
+        return best_per_period(self.capped)
+
+    @cached_property
+    def bounded(self) -> DataFrame:
+        return apply_bounds(self.best, self.rules)
+
+    @cached_property
+    def series(self) -> DataFrame:
+        return latest_periods(self.bounded, self.periods)
 
 
 def cap_candidates(matches: DataFrame, periods: int = 5, factor: int = 5) -> DataFrame:
