@@ -1,7 +1,10 @@
 """A versioned Parquet fact store with key-based upserts.
 
 Spark cannot safely overwrite a folder it is reading, so every merge writes a new
-version folder ``v=000001, v=000002, ...`` next to the old ones. A version counts
+version folder ``v=000001, v=000002, ...`` next to the old ones. Each version is
+partitioned by form (a filter on form prunes whole folders) and sorted by
+company within its files (row-group statistics let a filter on cik skip data);
+partitioning by company would make many tiny files. A version counts
 only once its ``_SUCCESS`` marker exists (written by Spark's output committer at
 job commit), so a job that dies half-way leaves the previous version in force.
 One writer at a time is assumed.
@@ -83,7 +86,8 @@ class FactStore:
         v = self.latest_version()
         if v is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(v))
+        return (self.spark.read.schema(self.schema).parquet(self.version_path(v))
+                .select(*self.columns))
 
     def _order(self, tag: int, with_source: bool):
         cols = [] if self.provenance else [F.lit(tag).alias("tag")]
@@ -129,7 +133,8 @@ class FactStore:
         merged = self.merge(batch)
         current = self.latest_version()
         target = self.version_path((current or 0) + 1)
-        merged.write.mode("errorifexists").parquet(target)
+        (merged.sortWithinPartitions("cik", "statement_type", "concept_id", "end_date")
+         .write.mode("errorifexists").partitionBy("form").parquet(target))
         return self.read()
 
 
