@@ -66,11 +66,27 @@ def alias_table(spark: SparkSession, rules: MetricRules) -> DataFrame:
     return cache[id(spark)]
 
 
+def _alias_structs(rules: MetricRules) -> Column:
+    """The rules' (metric, priority, alias, statement_type, match_key) as a literal array."""
+    items = []
+    for metric, aliases, stmt, _excl, _lo, _hi in rules.rows:
+        for i, a in enumerate(aliases):
+            items.append(F.struct(F.lit(metric).alias("metric"), F.lit(i).alias("priority"),
+                                  F.lit(a).alias("alias"),
+                                  F.lit(stmt).cast("string").alias("statement_type"),
+                                  match_key(F.lit(a)).alias("match_key")))
+    return F.array(*items)
+
+
 def metric_requests(companies: DataFrame, rules: MetricRules) -> DataFrame:
-    """One request per company, metric and alias (aliases listed twice give two rows)."""
-    aliases = alias_table(_spark(companies), rules)
-    return (companies.select(*COMPANY).crossJoin(F.broadcast(aliases))
-            .select("cik", "form", "metric", "priority", "alias", "statement_type", "match_key"))
+    """One request per company, metric and alias (aliases listed twice give two rows).
+
+    The requests are generated inside each company row from the rules' literal
+    array, so there is no join at all.
+    """
+    return (companies.select(*COMPANY, F.explode(_alias_structs(rules)).alias("r"))
+            .select("cik", "form", "r.metric", "r.priority", "r.alias", "r.statement_type",
+                    "r.match_key"))
 
 
 def _statement_ok(fact_stmt: Column, rule_stmt: Column) -> Column:
@@ -117,7 +133,12 @@ def fuzzy_label_scores(facts: DataFrame, exact: DataFrame, rules: MetricRules,
                                 vocab["statement_type"] == r["rule_statement"]))
     if rules.any_unscoped:
         vocab_all = label_vocabulary(facts, per_statement=False)
-        parts.append(vocab_all.crossJoin(r.filter(F.col("rule_statement").isNull())))
+        unscoped = F.array(*[
+            F.struct(F.lit(m).alias("metric"), F.lit(None).cast("string").alias("rule_statement"),
+                     F.array(*[F.lit(e) for e in excl]).cast("array<string>").alias("excludes"))
+            for m, _al, stmt, excl, _lo, _hi in rules.rows if stmt is None])
+        parts.append(vocab_all.select("*", F.explode(unscoped).alias("_r")).select(
+            *vocab_all.columns, "_r.metric", "_r.rule_statement", "_r.excludes"))
     cand = parts[0]
     for p in parts[1:]:
         cand = cand.unionByName(p)

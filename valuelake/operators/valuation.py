@@ -116,14 +116,21 @@ def cash_flow_schedule(scenarios: DataFrame, years: int = YEARS) -> DataFrame:
             .select(*keys, "y.*"))
 
 
+BROADCAST_SCENARIOS_MAX = 100_000
+
+
 def value_scenarios(profiles: DataFrame, grid: DataFrame, years: int = YEARS) -> DataFrame:
     """Price every ok company under each user-supplied scenario of ``grid``.
 
-    The grid is a caller's small list of scenarios; the planner broadcasts it
-    when its measured size allows, and every company meets every scenario.
+    Every company meets every scenario, so the output is the product of the two.
+    The grid is counted first: up to ``BROADCAST_SCENARIOS_MAX`` rows it is
+    broadcast to every task; a larger grid is paired by a distributed product.
     """
     ok = profiles.filter(F.col("status") == "ok")
-    priced = price_breakdown(ok.crossJoin(grid.select("scenario", *SCENARIO_COLUMNS)), years)
+    scenarios = grid.select("scenario", *SCENARIO_COLUMNS)
+    if scenarios.count() <= BROADCAST_SCENARIOS_MAX:
+        scenarios = F.broadcast(scenarios)
+    priced = price_breakdown(ok.crossJoin(scenarios), years)
     return priced.select("cik", "form", "scenario", "price")
 
 

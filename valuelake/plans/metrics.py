@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from valuelake import rules as R
-from valuelake import schemas
 from valuelake.operators import labels as lb
 from valuelake.operators import matching as mt
 from valuelake.plans.fundamentals import build_facts
 from valuelake.session import run_dir
 from valuelake.sources.fact_store import FactStore
-from valuelake.sources.literal import literal_frame
 
 _STORES: dict[tuple, str] = {}
 
@@ -158,15 +156,15 @@ def bound_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.lower_bound_drops(res.best, res.rules)
 
 
-def metric_names(spark: SparkSession, metrics: list[str]) -> DataFrame:
-    """The metric names as a one-column literal table."""
-    return literal_frame(spark, [(m,) for m in metrics], schemas.struct(("metric", schemas.S)))
+def company_metric_grid(companies: DataFrame, metrics: list[str]) -> DataFrame:
+    """One row per company and metric, generated in place (no join)."""
+    names = F.array(*[F.lit(m) for m in metrics])
+    return companies.select("cik", "form", F.explode(names).alias("metric"))
 
 
 def latest_values(series: DataFrame, companies: DataFrame, metrics: list[str]) -> DataFrame:
     """Newest value per company and metric; 0.0 and a null date when unresolved."""
-    names = metric_names(series.sparkSession, metrics)
-    grid = companies.crossJoin(F.broadcast(names))
+    grid = company_metric_grid(companies, metrics)
     first = series.filter(F.col("pos") == 1).select("cik", "form", "metric", "value", "end_date")
     return (grid.join(first, ["cik", "form", "metric"], "left")
             .select("cik", "form", "metric",
@@ -202,8 +200,7 @@ def balance_sheet_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_audit(series: DataFrame, companies: DataFrame, metrics: list[str]) -> DataFrame:
     """How each company-metric resolved and which raw labels supplied it."""
-    names = metric_names(series.sparkSession, metrics)
-    grid = companies.crossJoin(F.broadcast(names))
+    grid = company_metric_grid(companies, metrics)
     per = series.groupBy("cik", "form", "metric").agg(
         F.first("match_kind").alias("kind"),
         F.count(F.lit(1)).cast("int").alias("n"),
