@@ -38,6 +38,14 @@ def test_store_upsert_is_idempotent_and_skips_empty_batches(spark):
     assert spark.sql("SELECT count(*) FROM facts_under_test").first()[0] == view.count() == 1
 
 
+def test_first_empty_batch_gives_empty_store(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    schema = schemas.struct(*[(f.name, f.dataType) for f in schemas.FACTS.fields],
+                            ("filed", schemas.DT), ("accession", schemas.S))
+    out = FactStore(spark, root).upsert(spark.createDataFrame([], schema))
+    assert out.count() == 0 and out.schema == schemas.FACTS
+
+
 def test_unfinished_version_is_ignored(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
     os.makedirs(f"{root}/v=000001")

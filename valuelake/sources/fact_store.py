@@ -125,13 +125,14 @@ class FactStore:
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Merge ``batch`` into the store as a new version and return the store.
 
-        An empty batch writes nothing. Merging the same batch again yields the
-        same rows.
+        An empty batch leaves the store as it was: nothing is written when a store
+        exists, and a first version of an empty batch is an empty table. Merging
+        the same batch again yields the same rows.
         """
-        if batch.isEmpty():
+        current = self.latest_version()
+        if current is not None and batch.isEmpty():
             return self.read()
         merged = self.merge(batch)
-        current = self.latest_version()
         target = self.version_path((current or 0) + 1)
         (merged.sortWithinPartitions("cik", "statement_type", "concept_id", "end_date")
          .write.mode("errorifexists").partitionBy("form").parquet(target))
