@@ -159,3 +159,11 @@ def test_metric_requests_expand_every_alias(spark):
     keys = {r.alias: r.match_key for r in got.select("alias", "match_key").distinct().collect()}
     assert keys["Long-Term Debt"] == "LongTerm Debt"
     assert keys["Total stockholders’ equity"] == "Total stockholders equity"
+
+
+def test_alias_keys_agree_with_column_function(spark):
+    from valuelake.functions import match_key
+    aliases = [a for v in R.METRIC_ALIASES.values() for a in v]
+    df = spark.createDataFrame([(a,) for a in aliases], "a string")
+    got = [r[0] for r in df.select(match_key("a")).collect()]
+    assert got == [R.alias_key(a) for a in aliases]

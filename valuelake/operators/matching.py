@@ -93,16 +93,19 @@ def _statement_ok(fact_stmt: Column, rule_stmt: Column) -> Column:
     return rule_stmt.isNull() | (fact_stmt == rule_stmt)
 
 
+_EXACT_KEYS = T.StructType([
+    T.StructField("metric", T.StringType()), T.StructField("match_key", T.StringType()),
+    T.StructField("rule_statement", T.StringType()), T.StructField("priority", T.IntegerType()),
+])
+
+
 def exact_matches(facts: DataFrame, rules: MetricRules) -> DataFrame:
     """Facts whose match key equals an alias key on the metric's home statement.
 
     Aliases of one metric that share a key collapse to the largest position
     first, so a fact joins once per metric. Exclusions and bounds do not apply.
     """
-    keys = (alias_table(_spark(facts), rules)
-            .groupBy("metric", "match_key", "statement_type")
-            .agg(F.max("priority").alias("priority"))
-            .withColumnRenamed("statement_type", "rule_statement"))
+    keys = literal_frame(_spark(facts), rules.exact_keys(), _EXACT_KEYS)
     f = facts.withColumn("match_key", match_key("concept_id"))
     joined = f.join(F.broadcast(keys),
                     (f["match_key"] == keys["match_key"])

@@ -132,6 +132,11 @@ RULES_SCHEMA = T.StructType([
 ])
 
 
+def alias_key(alias: str) -> str:
+    """Exact-match key of an alias: deletes ' ’ and - (same rule as ``functions.match_key``)."""
+    return alias.translate(str.maketrans("", "", "'’-"))
+
+
 class MetricRequest:
     """A caller's request for one metric, optionally overriding the built-in rule.
 
@@ -190,6 +195,19 @@ class MetricRules:
     def bounds(self) -> dict[str, tuple[float | None, float | None]]:
         return {r[0]: (r[4], r[5]) for r in self.rows if r[4] is not None or r[5] is not None}
 
+    def exact_keys(self) -> list[tuple]:
+        """(metric, match_key, statement_type, priority) per distinct alias key.
+
+        Aliases of one metric sharing a key keep the largest position, so a fact
+        matches a metric at most once.
+        """
+        best: dict[tuple, int] = {}
+        for metric, aliases, stmt, _excl, _lo, _hi in self.rows:
+            for i, a in enumerate(aliases):
+                k = (metric, alias_key(a), stmt)
+                best[k] = max(best.get(k, -1), i)
+        return [(m, k, st, p) for (m, k, st), p in best.items()]
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per metric with its rule; small and fixed, so joins broadcast it.
 
