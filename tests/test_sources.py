@@ -104,3 +104,23 @@ def test_sinks_keep_fixed_schema(spark):
     got = sinks.read_sink(spark, target, schemas.POSTS_TABLE)
     assert got.schema == schemas.POSTS_TABLE
     assert got.count() == 1
+
+
+def test_fact_log_is_order_and_replay_independent(spark):
+    from valuelake.sources.fact_log import PROVENANCE, FactLog
+    rows = [_fact(1, "Revenue", 10) + (dt.date(2024, 2, 1), "a-1"),
+            _fact(1, "Revenue", 12) + (dt.date(2025, 2, 1), "a-2"),
+            _fact(4, "Revenue", 13) + (dt.date(2025, 2, 1), "a-2"),
+            _fact(2, "Cash", 5, stmt="Balance Sheet") + (dt.date(2024, 2, 1), "a-1")]
+    batches = [spark.createDataFrame([r], PROVENANCE) for r in rows]
+    want = None
+    for order in ([0, 1, 2, 3], [3, 2, 1, 0], [1, 0, 0, 3, 2, 2]):
+        log = FactLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log")
+        for i, b in enumerate(order):
+            log.append(batches[b])
+            if i == 1:
+                log.compact()
+        got = sorted(log.read().collect())
+        want = want or got
+        assert got == want
+    assert sorted((r.concept_id, r.value) for r in want) == [("Cash", 5.0), ("Revenue", 13.0)]

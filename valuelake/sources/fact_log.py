@@ -1,0 +1,94 @@
+"""A log-structured fact store for frequent small merges (incremental loads).
+
+Rewriting a whole fact store per micro-batch costs O(store) each time. This store
+appends each batch instead and resolves keys when read:
+
+* ``log/s<seq>`` holds one appended batch (facts with ``filed`` and
+  ``accession``); ``seq`` grows with every append, across restarts.
+* ``base/v<seq>`` is a compacted snapshot holding every batch up to ``seq``.
+  Each folder is its own partitioned (by form) Parquet table; readers union the
+  snapshot and the batches after it, so regular compaction keeps that union short.
+* Reading takes the newest committed snapshot plus the committed batches after
+  it and keeps, per key, the fact of the newest filing (filed, accession), then
+  the largest line_no. That rule is commutative and idempotent, so arrival
+  order, batch split and replayed batches (which only append duplicates) do not
+  change what readers see.
+
+``compact`` writes a new snapshot; older folders stay in place and are ignored.
+Only folders with Spark's ``_SUCCESS`` marker count, so a failed write is
+never read. One writer at a time is assumed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from valuelake import schemas
+from valuelake.sources.fact_store import committed_versions
+
+PROVENANCE = schemas.struct(*[(f.name, f.dataType) for f in schemas.FACTS.fields],
+                            ("filed", schemas.DT), ("accession", schemas.S))
+
+
+class FactLog:
+    """Append-and-compact fact store at ``root``, keyed by ``key``."""
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = tuple(schemas.FACT_KEY)):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+
+    def _seqs(self, folder: str, prefix: str) -> list[int]:
+        return committed_versions(self.spark, f"{self.root}/{folder}", prefix)
+
+    def _path(self, folder: str, prefix: str, seq: int) -> str:
+        return f"{self.root}/{folder}/{prefix}{seq:09d}"
+
+    def _next_seq(self) -> int:
+        return max([0, *self._seqs("log", "s"), *self._seqs("base", "v")]) + 1
+
+    def append(self, batch: DataFrame) -> int:
+        """Append a batch of facts with provenance; returns its sequence number."""
+        seq = self._next_seq()
+        (batch.select(*PROVENANCE.fieldNames())
+         .write.mode("errorifexists").partitionBy("form").parquet(self._path("log", "s", seq)))
+        return seq
+
+    def rows(self) -> DataFrame:
+        """Snapshot rows plus every batch appended after the snapshot."""
+        bases = self._seqs("base", "v")
+        since = bases[-1] if bases else 0
+        paths = [self._path("base", "v", since)] if bases else []
+        paths += [self._path("log", "s", s) for s in self._seqs("log", "s") if s > since]
+        if not paths:
+            return self.spark.createDataFrame([], PROVENANCE)
+        parts = [self.spark.read.schema(PROVENANCE).parquet(p).select(*PROVENANCE.fieldNames())
+                 for p in paths]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def resolved(self) -> DataFrame:
+        """One row per key with provenance: newest filing, then largest line_no."""
+        payload = [c for c in PROVENANCE.fieldNames() if c not in self.key]
+        order = F.struct("filed", "accession", "line_no")
+        agg = self.rows().groupBy(*self.key).agg(F.max_by(F.struct(*payload), order).alias("_r"))
+        return agg.select(*self.key, "_r.*").select(*PROVENANCE.fieldNames())
+
+    def read(self) -> DataFrame:
+        """The store as readers see it (fact columns only)."""
+        return self.resolved().select(*schemas.FACTS.fieldNames())
+
+    def compact(self) -> None:
+        """Write a snapshot holding everything appended so far."""
+        logs = self._seqs("log", "s")
+        bases = self._seqs("base", "v")
+        upto = max([0, *logs, *bases])
+        if upto == 0 or (bases and bases[-1] == upto):
+            return
+        (self.resolved().sortWithinPartitions("cik", "statement_type", "concept_id", "end_date")
+         .write.mode("errorifexists").partitionBy("form").parquet(self._path("base", "v", upto)))

@@ -29,8 +29,8 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write completed."""
+def committed_versions(spark: SparkSession, root: str, prefix: str = _PREFIX) -> list[int]:
+    """Numbers of the ``<prefix><number>`` folders under ``root`` whose write completed."""
     jvm = spark.sparkContext._jvm
     p, fs = _fs(spark, root)
     if not fs.exists(p):
@@ -38,9 +38,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
+                out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
@@ -50,25 +50,16 @@ class FactStore:
     ``key`` defaults to (cik, form, statement_type, concept_id, end_date). The
     older four-column key (cik, concept_id, end_date, form) is available with
     ``by_statement=True``, where the statement order breaks ties within a filing.
-
-    With ``provenance=True`` the store also keeps each row's ``filed`` and
-    ``accession`` and a merge keeps the row of the newest filing whichever side it
-    is on, so an older filing arriving later never replaces a newer one and the
-    result does not depend on arrival order or batch split.
     """
 
     def __init__(self, spark: SparkSession, root: str,
-                 key: Sequence[str] = tuple(schemas.FACT_KEY), by_statement: bool = False,
-                 provenance: bool = False):
+                 key: Sequence[str] = tuple(schemas.FACT_KEY), by_statement: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.by_statement = by_statement
-        self.provenance = provenance
-        self.columns = schemas.FACTS.fieldNames() + (["filed", "accession"] if provenance else [])
-        self.schema = schemas.struct(*[(f.name, f.dataType) for f in schemas.FACTS.fields],
-                                     *([("filed", schemas.DT), ("accession", schemas.S)]
-                                       if provenance else []))
+        self.columns = schemas.FACTS.fieldNames()
+        self.schema = schemas.FACTS
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:06d}"
@@ -90,7 +81,7 @@ class FactStore:
                 .select(*self.columns))
 
     def _order(self, tag: int, with_source: bool):
-        cols = [] if self.provenance else [F.lit(tag).alias("tag")]
+        cols = [F.lit(tag).alias("tag")]
         if with_source:
             cols += [F.col("filed"), F.col("accession")]
             if self.by_statement:
@@ -115,7 +106,7 @@ class FactStore:
         """
         fields = self.columns
         payload = [c for c in fields if c not in self.key]
-        stored = self.read_all().select(*fields, self._order(0, self.provenance).alias("_o"))
+        stored = self.read_all().select(*fields, self._order(0, False).alias("_o"))
         fresh = batch.select(*fields, self._order(1, True).alias("_o"))
         both = stored.unionByName(fresh)
         agg = both.groupBy(*self.key).agg(
