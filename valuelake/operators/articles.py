@@ -101,8 +101,13 @@ def extract_body(html: str | None, tag: str = "div", css_class: str | None = "ca
     if not html:
         return ""
     parser = _BodyParser(tag, css_class)
-    parser.feed(html)
-    parser.close()
+    try:
+        parser.feed(html)
+        parser.close()
+    except (AssertionError, ValueError):
+        # The standard parser gives up on a few malformed documents; such a page
+        # counts as having no readable container instead of failing its task.
+        return ""
     return "".join(parser.parts)
 
 
