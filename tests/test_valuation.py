@@ -24,6 +24,8 @@ def _series_rows(cik, rev, ocf, capex, cash, ltd, shares):
     return rows
 
 
+# Made-up companies: (revenue, operating cash flow, capex, cash, long-term debt, shares),
+# newest first, including ones that cannot be valued.
 CASES = {
     "A": ([10000, 8000, 6000, 5000], [4000, 3000, 2000, 1500], [-200, -150, -100, -100], 10000, 4000, 1000),
     "B": ([10000, 10500, 11000, 12000], [2000, 3000, 4000, 5000], [-3000, -4000, -3500, -3000], 10000, 4000, 1000),
