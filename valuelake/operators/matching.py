@@ -115,8 +115,21 @@ def exact_matches(facts: DataFrame, rules: MetricRules) -> DataFrame:
         "priority", "line_no", F.lit("exact").alias("match_kind"))
 
 
-def fuzzy_label_scores(facts: DataFrame, exact: DataFrame, rules: MetricRules,
-                       threshold: float = 0.60) -> DataFrame:
+def exactly_matched(vocab: DataFrame, rules: MetricRules) -> DataFrame:
+    """(cik, form, metric) with an exact match on some date, from the vocabulary's keys.
+
+    The vocabulary already lists each company's label keys per statement, so
+    this needs no second pass over the facts.
+    """
+    keys = literal_frame(_spark(vocab), rules.exact_keys(), _EXACT_KEYS)
+    labels = vocab.select("cik", "form", "statement_type", F.explode("match_keys").alias("match_key"))
+    hits = labels.join(F.broadcast(keys),
+                       (labels["match_key"] == keys["match_key"])
+                       & _statement_ok(labels["statement_type"], keys["rule_statement"]))
+    return hits.select(*GROUP).distinct()
+
+
+def fuzzy_label_scores(facts: DataFrame, rules: MetricRules, threshold: float = 0.60) -> DataFrame:
     """Scores of candidate labels against aliases for company-metrics without exact rows.
 
     Candidates are the company's vocabulary on the home statement (every statement
@@ -124,16 +137,18 @@ def fuzzy_label_scores(facts: DataFrame, exact: DataFrame, rules: MetricRules,
     the metric's excluded substrings. Kept: ``score >= threshold`` and ``score > 0``.
 
     The vocabulary meets the (broadcast) rules by statement; company-metrics that
-    matched exactly are then removed with an anti join on (cik, form, metric).
+    match exactly are then removed with an anti join on (cik, form, metric).
     """
     spark = _spark(facts)
     r = F.broadcast(rules.frame(spark).select(
         "metric", F.col("statement_type").alias("rule_statement"), "excludes"))
+    vocab = label_vocabulary(facts, per_statement=True, with_match_keys=True)
+    done = exactly_matched(vocab, rules)
     parts = []
     if rules.any_scoped:
-        vocab = label_vocabulary(facts, per_statement=True)
-        parts.append(vocab.join(r.filter(F.col("rule_statement").isNotNull()),
-                                vocab["statement_type"] == r["rule_statement"]))
+        v = vocab.drop("match_keys")
+        parts.append(v.join(r.filter(F.col("rule_statement").isNotNull()),
+                            v["statement_type"] == r["rule_statement"]))
     if rules.any_unscoped:
         vocab_all = label_vocabulary(facts, per_statement=False)
         unscoped = F.array(*[
@@ -146,7 +161,6 @@ def fuzzy_label_scores(facts: DataFrame, exact: DataFrame, rules: MetricRules,
     for p in parts[1:]:
         cand = cand.unionByName(p)
     cand = cand.filter((F.col("normalized") != "") & ~any_contains("normalized", "excludes"))
-    done = exact.select(*GROUP).distinct()
     cand = cand.join(done, GROUP, "left_anti")
     aliases = (alias_table(spark, rules).select("metric", "priority", "alias")
                .withColumn("alias_norm", normalize_label("alias")))
@@ -237,7 +251,7 @@ class Resolution:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return fuzzy_label_scores(self.facts, self.exact, self.rules, self.threshold)
+        return fuzzy_label_scores(self.facts, self.rules, self.threshold)
 
     @cached_property
     def assignment(self) -> DataFrame:
