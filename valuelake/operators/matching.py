@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from valuelake import schemas
 from valuelake.functions import any_contains, label_score, match_key, normalize_label, words
 from valuelake.operators.labels import label_vocabulary
-from valuelake.rules import MetricRules
+from valuelake.rules import MetricRules, alias_key
 from valuelake.sources.literal import literal_frame
 
 COMPANY = ["cik", "form"]
@@ -115,18 +115,18 @@ def exact_matches(facts: DataFrame, rules: MetricRules) -> DataFrame:
         "priority", "line_no", F.lit("exact").alias("match_kind"))
 
 
-def exactly_matched(vocab: DataFrame, rules: MetricRules) -> DataFrame:
-    """(cik, form, metric) with an exact match on some date, from the vocabulary's keys.
+_RULE_KEYS = T.StructType([
+    T.StructField("metric", T.StringType()), T.StructField("rule_statement", T.StringType()),
+    T.StructField("excludes", T.ArrayType(T.StringType())),
+    T.StructField("alias_keys", T.ArrayType(T.StringType())),
+])
 
-    The vocabulary already lists each company's label keys per statement, so
-    this needs no second pass over the facts.
-    """
-    keys = literal_frame(_spark(vocab), rules.exact_keys(), _EXACT_KEYS)
-    labels = vocab.select("cik", "form", "statement_type", F.explode("match_keys").alias("match_key"))
-    hits = labels.join(F.broadcast(keys),
-                       (labels["match_key"] == keys["match_key"])
-                       & _statement_ok(labels["statement_type"], keys["rule_statement"]))
-    return hits.select(*GROUP).distinct()
+
+def _rule_keys(spark: SparkSession, rules: MetricRules) -> DataFrame:
+    """Per metric: home statement, excluded substrings and the exact-match keys of its aliases."""
+    rows = [(m, stmt, list(excl), sorted({alias_key(a) for a in aliases}))
+            for m, aliases, stmt, excl, _lo, _hi in rules.rows]
+    return literal_frame(spark, rows, _RULE_KEYS)
 
 
 def fuzzy_label_scores(facts: DataFrame, rules: MetricRules, threshold: float = 0.60) -> DataFrame:
@@ -136,32 +136,36 @@ def fuzzy_label_scores(facts: DataFrame, rules: MetricRules, threshold: float =
     when the metric has none) whose normal form is non-empty and contains none of
     the metric's excluded substrings. Kept: ``score >= threshold`` and ``score > 0``.
 
-    The vocabulary meets the (broadcast) rules by statement; company-metrics that
-    match exactly are then removed with an anti join on (cik, form, metric).
+    The vocabulary carries the exact-match keys of its raw labels, so whether a
+    company-metric matched exactly is a window over the same rows (no second
+    pass over the facts, no anti join); that window's partitioning on
+    (cik, form, metric) is reused by the greedy assignment.
     """
     spark = _spark(facts)
-    r = F.broadcast(rules.frame(spark).select(
-        "metric", F.col("statement_type").alias("rule_statement"), "excludes"))
-    vocab = label_vocabulary(facts, per_statement=True, with_match_keys=True)
-    done = exactly_matched(vocab, rules)
+    r = _rule_keys(spark, rules)
     parts = []
     if rules.any_scoped:
-        v = vocab.drop("match_keys")
-        parts.append(v.join(r.filter(F.col("rule_statement").isNotNull()),
-                            v["statement_type"] == r["rule_statement"]))
+        vocab = label_vocabulary(facts, per_statement=True, with_match_keys=True)
+        scoped = F.broadcast(r.filter(F.col("rule_statement").isNotNull()))
+        parts.append(vocab.join(scoped, vocab["statement_type"] == scoped["rule_statement"]))
     if rules.any_unscoped:
-        vocab_all = label_vocabulary(facts, per_statement=False)
+        vocab_all = label_vocabulary(facts, per_statement=False, with_match_keys=True)
         unscoped = F.array(*[
             F.struct(F.lit(m).alias("metric"), F.lit(None).cast("string").alias("rule_statement"),
-                     F.array(*[F.lit(e) for e in excl]).cast("array<string>").alias("excludes"))
-            for m, _al, stmt, excl, _lo, _hi in rules.rows if stmt is None])
-        parts.append(vocab_all.select("*", F.explode(unscoped).alias("_r")).select(
-            *vocab_all.columns, "_r.metric", "_r.rule_statement", "_r.excludes"))
-    cand = parts[0]
+                     F.array(*[F.lit(e) for e in excl]).cast("array<string>").alias("excludes"),
+                     F.array(*[F.lit(k) for k in sorted({alias_key(a) for a in aliases})])
+                     .cast("array<string>").alias("alias_keys"))
+            for m, aliases, stmt, excl, _lo, _hi in rules.rows if stmt is None])
+        parts.append(vocab_all.select("*", F.explode(unscoped).alias("_r"))
+                     .select(*vocab_all.columns, "_r.*"))
+    rows = parts[0]
     for p in parts[1:]:
-        cand = cand.unionByName(p)
-    cand = cand.filter((F.col("normalized") != "") & ~any_contains("normalized", "excludes"))
-    cand = cand.join(done, GROUP, "left_anti")
+        rows = rows.unionByName(p)
+    hit = F.exists("match_keys", lambda k: F.array_contains(F.col("alias_keys"), k))
+    matched = F.max(hit.cast("int")).over(Window.partitionBy(*GROUP))
+    cand = (rows.withColumn("_exact", matched)
+            .filter((F.col("_exact") == 0) & (F.col("normalized") != "")
+                    & ~any_contains("normalized", "excludes")))
     aliases = (alias_table(spark, rules).select("metric", "priority", "alias")
                .withColumn("alias_norm", normalize_label("alias")))
     aliases = aliases.withColumn("alias_words", words("alias_norm"))
