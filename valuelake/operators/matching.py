@@ -10,11 +10,11 @@ Per company (cik, form) and metric:
    alias, values outside the metric's bounds dropped (no runner-up promoted),
    and the newest ``periods`` dates numbered ``pos`` from 1.
 
-Rules are a small fixed table and always join broadcast. The data-sized joins
-(facts to assignments, vocabulary to open requests) are left to the planner, which
-with adaptive execution broadcasts a side only once its measured size is small.
-The tail of the pipeline is a chain of windows on (cik, form, metric), which all
-reuse one shuffle.
+Rules are small literal tables and always join broadcast. The one data-sized
+join (facts to fuzzy assignments) is left to the planner, which with adaptive
+execution broadcasts a side only once its measured size is small. The fuzzy
+path and the tail are chains of windows and aggregates on (cik, form, metric),
+each chain reusing one shuffle.
 """
 
 from __future__ import annotations
