@@ -44,3 +44,23 @@ def test_prices_independent_of_batch(spark, facts):
     alone = pf.company_profiles(
         pf.with_measures(pf.valuation_inputs(series.filter(F.col("cik") == cik))), one)
     assert rows_of(va.value_companies(alone)) == [r for r in all_prices if r[0] == cik]
+
+
+def test_news_and_post_jobs_ignore_session_zone(spark):
+    from valuelake.plans import news
+    d = data_dir("odd")
+
+    def run():
+        out = {}
+        for job in (news.clean_news_items, news.clean_headlines, news.daily_news_counts,
+                    news.ticker_post_mentions, news.weekly_post_attention):
+            df = job(spark, d)
+            out[job.__name__] = rows_of(df.select(*[c for c in df.columns if c != "created"]))
+        return out
+
+    base = run()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert run() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
