@@ -1,22 +1,21 @@
-"""A log-structured fact store for frequent small merges (incremental loads).
+"""Log-structured keyed tables for frequent small writes (incremental loads).
 
-Rewriting a whole fact store per micro-batch costs O(store) each time. This store
+Rewriting a whole table per micro-batch costs O(table) each time. A keyed log
 appends each batch instead and resolves keys when read:
 
-* ``log/s<seq>`` holds one appended batch (facts with ``filed`` and
-  ``accession``); ``seq`` grows with every append, across restarts.
+* ``log/s<seq>`` holds one appended batch; ``seq`` grows with every append,
+  across restarts.
 * ``base/v<seq>`` is a compacted snapshot holding every batch up to ``seq``.
-  Each folder is its own partitioned (by form) Parquet table; readers union the
-  snapshot and the batches after it, so regular compaction keeps that union short.
-* Reading takes the newest committed snapshot plus the committed batches after
-  it and keeps, per key, the fact of the newest filing (filed, accession), then
-  the largest line_no. That rule is commutative and idempotent, so arrival
-  order, batch split and replayed batches (which only append duplicates) do not
-  change what readers see.
+  Each folder is its own Parquet table; readers union the snapshot and the
+  batches after it, so regular compaction keeps that union short.
+* Reading keeps one row per key: the greatest (or least) by a fixed order of
+  columns. That choice is commutative and idempotent, so arrival order, batch
+  split and replayed batches (which only append duplicates) do not change what
+  readers see.
 
 ``compact`` writes a new snapshot; older folders stay in place and are ignored.
-Only folders with Spark's ``_SUCCESS`` marker count, so a failed write is
-never read. One writer at a time is assumed.
+Only folders with Spark's ``_SUCCESS`` marker count, so a failed write is never
+read. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuelake import schemas
 from valuelake.sources.fact_store import committed_versions
@@ -33,13 +33,27 @@ PROVENANCE = schemas.struct(*[(f.name, f.dataType) for f in schemas.FACTS.fields
                             ("filed", schemas.DT), ("accession", schemas.S))
 
 
-class FactLog:
-    """Append-and-compact fact store at ``root``, keyed by ``key``."""
+class KeyedLog:
+    """Append-and-compact table at ``root`` with one visible row per ``key``.
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = tuple(schemas.FACT_KEY)):
+    ``order`` names the columns that rank rows of one key; ``keep="max"`` shows
+    the greatest row, ``keep="min"`` the least. ``partition_by`` optionally
+    partitions every folder (for example by form).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 key: Sequence[str], order: Sequence[str], keep: str = "max",
+                 partition_by: str | None = None):
+        if keep not in ("max", "min"):
+            raise ValueError("keep must be 'max' or 'min'")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
+        self.columns = schema.fieldNames()
         self.key = list(key)
+        self.order = list(order)
+        self.keep = keep
+        self.partition_by = partition_by
 
     def _seqs(self, folder: str, prefix: str) -> list[int]:
         return committed_versions(self.spark, f"{self.root}/{folder}", prefix)
@@ -50,13 +64,21 @@ class FactLog:
     def _next_seq(self) -> int:
         return max([0, *self._seqs("log", "s"), *self._seqs("base", "v")]) + 1
 
+    def _write(self, df: DataFrame, path: str) -> None:
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(path)
+
     def append(self, batch: DataFrame) -> int:
-        """Append a batch of facts with provenance; returns its sequence number."""
+        """Append a batch (columns of the schema); returns its sequence number."""
         seq = self._next_seq()
-        (batch.select(*PROVENANCE.fieldNames())
-         .write.mode("errorifexists").partitionBy("form").parquet(self._path("log", "s", seq)))
+        self._write(batch.select(*self.columns), self._path("log", "s", seq))
         return seq
 
+    def exists(self) -> bool:
+        return bool(self._seqs("log", "s") or self._seqs("base", "v"))
+
     def rows(self) -> DataFrame:
         """Snapshot rows plus every batch appended after the snapshot."""
         bases = self._seqs("base", "v")
@@ -64,31 +86,46 @@ class FactLog:
         paths = [self._path("base", "v", since)] if bases else []
         paths += [self._path("log", "s", s) for s in self._seqs("log", "s") if s > since]
         if not paths:
-            return self.spark.createDataFrame([], PROVENANCE)
-        parts = [self.spark.read.schema(PROVENANCE).parquet(p).select(*PROVENANCE.fieldNames())
-                 for p in paths]
+            return self.spark.createDataFrame([], self.schema)
+        parts = [self.spark.read.schema(self.schema).parquet(p).select(*self.columns) for p in paths]
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
         return out
 
-    def resolved(self) -> DataFrame:
-        """One row per key with provenance: newest filing, then largest line_no."""
-        payload = [c for c in PROVENANCE.fieldNames() if c not in self.key]
-        order = F.struct("filed", "accession", "line_no")
-        agg = self.rows().groupBy(*self.key).agg(F.max_by(F.struct(*payload), order).alias("_r"))
-        return agg.select(*self.key, "_r.*").select(*PROVENANCE.fieldNames())
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """One row per key of ``rows``: the greatest or least by the order columns."""
+        payload = [c for c in self.columns if c not in self.key]
+        pick = F.max_by if self.keep == "max" else F.min_by
+        agg = rows.groupBy(*self.key).agg(
+            pick(F.struct(*payload), F.struct(*self.order)).alias("_r"))
+        return agg.select(*self.key, "_r.*").select(*self.columns)
 
-    def read(self) -> DataFrame:
-        """The store as readers see it (fact columns only)."""
-        return self.resolved().select(*schemas.FACTS.fieldNames())
+    def resolved(self) -> DataFrame:
+        """The table as readers see it, with every stored column."""
+        return self.resolve(self.rows())
 
     def compact(self) -> None:
         """Write a snapshot holding everything appended so far."""
-        logs = self._seqs("log", "s")
         bases = self._seqs("base", "v")
-        upto = max([0, *logs, *bases])
+        upto = max([0, *self._seqs("log", "s"), *bases])
         if upto == 0 or (bases and bases[-1] == upto):
             return
-        (self.resolved().sortWithinPartitions("cik", "statement_type", "concept_id", "end_date")
-         .write.mode("errorifexists").partitionBy("form").parquet(self._path("base", "v", upto)))
+        snapshot = self.resolved().sortWithinPartitions(*self.key)
+        self._write(snapshot, self._path("base", "v", upto))
+
+
+class FactLog(KeyedLog):
+    """Fact store for incremental loads: per key, the newest filing's fact wins.
+
+    Rows carry ``filed`` and ``accession``; the visible fact of a key is the one
+    from the newest filing (filed, accession), then the largest line_no.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = tuple(schemas.FACT_KEY)):
+        super().__init__(spark, root, PROVENANCE, key, ["filed", "accession", "line_no"],
+                         keep="max", partition_by="form")
+
+    def read(self) -> DataFrame:
+        """The store as readers see it (fact columns only)."""
+        return self.resolved().select(*schemas.FACTS.fieldNames())
