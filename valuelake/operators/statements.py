@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuelake import rules, schemas
+from valuelake import rules
 from valuelake.functions import plain_number, strip_spaces
 from valuelake.sources.tables import cell_columns, period_columns
 
@@ -112,23 +112,6 @@ def statement_rank(c: str = "statement_type"):
             .when(col == rules.CASH_FLOW, 3).otherwise(4))
 
 
-def newest_per_key(facts: DataFrame, key: Sequence[str], by_statement: bool = False) -> DataFrame:
-    """One fact per key: newest filing (filed, accession), then largest line_no.
-
-    With ``by_statement`` the statement order (IS, BS, CF) ranks before line_no,
-    as the four-column key needs. Uses an aggregate, so Spark combines map-side
-    before the shuffle and a busy company spreads over the key's partitions.
-    """
-    order = [F.col("filed"), F.col("accession")]
-    if by_statement:
-        order.append(statement_rank().alias("stmt_rank"))
-    order.append(F.col("line_no"))
-    payload = [c for c in schemas.FACTS.fieldNames() if c not in key]
-    agg = (facts.groupBy(*key)
-           .agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_row")))
-    return agg.select(*key, "_row.*").select(*schemas.FACTS.fieldNames())
-
-
 def annual_facts(wide: DataFrame, filings: DataFrame, form: str = "10-K",
                  n_filings: int | None = 5) -> DataFrame:
     """Facts of each company's ``n_filings`` newest filings of ``form``, with ``filed``."""
