@@ -167,3 +167,43 @@ def test_alias_keys_agree_with_column_function(spark):
     df = spark.createDataFrame([(a,) for a in aliases], "a string")
     got = [r[0] for r in df.select(match_key("a")).collect()]
     assert got == [R.alias_key(a) for a in aliases]
+
+
+def _random_facts(seed: int, n_companies: int = 40):
+    """Made-up facts: random labels built from metric-like words and punctuation."""
+    import random
+    rnd = random.Random(seed)
+    words = ["net", "Net", "revenue", "Revenue", "sales", "total", "Total", "cash", "operating",
+             "Operating", "income", "Income", "debt", "Long", "long", "term", "Short", "per",
+             "share", "diluted", "shares", "capital", "expenditures", "equity", "stockholders’",
+             "(loss)", "provided", "by", "activities", "tax", "interest", "expense", "-", ",",
+             "a", "b", "c"]
+    stmts = [IS, BS, CF]
+    rows = []
+    for c in range(n_companies):
+        cik = f"{c:010d}"
+        labels = [" ".join(rnd.choice(words) for _ in range(rnd.randint(1, 5))) for _ in range(12)]
+        labels += rnd.sample([a for v in R.METRIC_ALIASES.values() for a in v], 4)
+        for line, label in enumerate(labels, start=1):
+            stmt = rnd.choice(stmts)
+            for year in rnd.sample(range(2015, 2026), rnd.randint(1, 6)):
+                value = rnd.choice([rnd.uniform(-1e6, 1e9), 50.0, 100000.0, 0.0])
+                rows.append((cik, "10-K", stmt, label, dt.date(year, 12, 31), float(value), line))
+    return rows
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_labels_match_brute_force(spark, seed):
+    rows = _random_facts(seed)
+    facts = spark.createDataFrame(rows, schemas.FACTS)
+    requests = [*R.STANDARD_METRICS,
+                R.MetricRequest("custom_ab", aliases=["a b", "a b c", "b"], statement_type=""),
+                R.MetricRequest("net_sales", aliases=["Net sales", "net"], statement_type=CF)]
+    rules = R.MetricRules(requests)
+    for periods in (5, 2):
+        res = mt.Resolution(facts, rules, periods=periods)
+        steps = {}
+        dicts = [dict(zip(schemas.FACTS.fieldNames(), r)) for r in rows]
+        want = resolve(dicts, rules.rows, periods=periods, steps=steps)
+        assert rows_of(res.series) == normed(want)
+        assert rows_of(res.assignment) == normed(steps["assignment"])
