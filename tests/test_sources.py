@@ -124,3 +124,12 @@ def test_fact_log_is_order_and_replay_independent(spark):
         want = want or got
         assert got == want
     assert sorted((r.concept_id, r.value) for r in want) == [("Cash", 5.0), ("Revenue", 13.0)]
+
+
+def test_header_naming_no_date_is_skipped(spark):
+    # Made-up statement with an impossible period header.
+    df = spark.createDataFrame(
+        [("1", None, "a", "10-K", "Income Statement", 1, "Revenue", None, "5", "6")],
+        "cik string, ticker string, accession string, form string, statement_type string, "
+        "line_no int, label string, concept string, p_2024_02_30 string, p_2024_12_31 string")
+    assert [str(r.end_date) for r in st.statement_facts(df).collect()] == ["2024-12-31"]

@@ -118,3 +118,38 @@ def test_value_companies_matches_brute_force(spark, folder):
             assert price == pytest.approx(want, rel=1e-9, abs=1e-9)
     assert len(got) == 3 * n_ok + (len(companies) - n_ok)
     assert n_ok > 0
+
+
+def test_random_series_match_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    rows = []
+    for c in range(200):
+        cik = f"R{c:04d}"
+        def vals(n):
+            return [rnd.choice([0.0, -rnd.uniform(1, 1e4), rnd.uniform(1, 1e4)]) for _ in range(n)]
+        rev, ocf, capex = vals(rnd.randint(0, 5)), vals(rnd.randint(0, 5)), vals(rnd.randint(0, 5))
+        cash, ltd = rnd.uniform(0, 1e4), rnd.uniform(0, 1e4)
+        shares = rnd.choice([0.0, rnd.uniform(1, 1e3)])
+        for m, vs in [("revenue", rev), ("operating_cash_flow", ocf), ("capex", capex)]:
+            for i, v in enumerate(vs):
+                rows.append((cik, "10-K", m, dt.date(2025 - i, 12, 31), float(v), i + 1, m, "exact"))
+        for m, v in [("cash", cash), ("long_term_debt", ltd), ("shares_outstanding", shares)]:
+            if rnd.random() < 0.8:
+                rows.append((cik, "10-K", m, dt.date(2025, 12, 31), float(v), 1, m, "exact"))
+    series = spark.createDataFrame(rows, schemas.SERIES)
+    companies = spark.createDataFrame(sorted({(r[0], "10-K") for r in rows}), "cik string, form string")
+    profiles = pf.company_profiles(pf.with_measures(pf.valuation_inputs(series)), companies)
+    got = {(r.cik, r.scenario): (r.status, r.price) for r in va.value_companies(profiles).collect()}
+    statuses = set()
+    for cik, _ in companies.collect():
+        p = brute.profile(rows, (cik, "10-K"))
+        statuses.add(p["status"])
+        if p["status"] != "ok":
+            assert got[(cik, None)] == (p["status"], None)
+            continue
+        for sc in brute.scenarios(p):
+            status, price = got[(cik, sc[0])]
+            assert status == "ok"
+            assert price == pytest.approx(brute.price(p, sc), rel=1e-9, abs=1e-9)
+    assert statuses == {"ok", "insufficient_data", "missing_capex", "bad_revenue"}

@@ -50,7 +50,7 @@ def _pairs_expr() -> Column:
     idx = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
     def pair(p):
-        r, o, c = F.element_at("rev", p), F.element_at("ocf", p), F.element_at("capex", p)
+        r, o, c = F.try_element_at("rev", p), F.try_element_at("ocf", p), F.try_element_at("capex", p)
         fcf = o["value"] - F.abs(c["value"])
         return F.struct(
             p.alias("pos"), r["end_date"].alias("rev_end_date"),
@@ -63,8 +63,8 @@ def _pairs_expr() -> Column:
 def with_measures(inputs: DataFrame) -> DataFrame:
     """Adds growth, margin and capital-intensity measures to ``valuation_inputs`` rows."""
     n = F.size("rev")
-    r1 = F.element_at("rev", 1)["value"]
-    rn = F.element_at("rev", -1)["value"]
+    r1 = F.try_element_at("rev", F.lit(1))["value"]
+    rn = F.try_element_at("rev", F.lit(-1))["value"]
     ratio = F.try_divide(r1, rn)
     root = F.pow(ratio, F.lit(1.0) / (n - 1).cast("double")) - F.lit(1.0)
     no_root = (rn > 0) & (ratio < 0) & (n >= 3)
@@ -78,8 +78,8 @@ def with_measures(inputs: DataFrame) -> DataFrame:
     total = F.aggregate("pairs", F.lit(0.0), lambda acc, p: acc + p["margin"])
     avg_margin = F.when(zero_rev | (n_pairs == 0), F.lit(None).cast("double")).otherwise(total / n_pairs)
     latest_margin = F.when(zero_rev | (n_pairs == 0), F.lit(None).cast("double")) \
-        .otherwise(F.element_at("pairs", 1)["margin"])
-    c1 = F.element_at("capex", 1)["value"]
+        .otherwise(F.try_element_at("pairs", F.lit(1))["margin"])
+    c1 = F.try_element_at("capex", F.lit(1))["value"]
     has_rc = (n > 0) & (F.size("capex") > 0)
     capex_to_rev = F.when(has_rc, F.try_divide(F.abs(c1), r1))
     model = F.when(capex_to_rev.isNull(), F.lit(None).cast("string")) \

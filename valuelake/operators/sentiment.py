@@ -45,7 +45,7 @@ def polarity_counts(text: Column) -> Column:
     """struct(positive, negative): lexicon words of ``text`` by polarity."""
     lex = lexicon_map()
     hits = F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), _SPLIT),
-                       lambda w: F.coalesce(F.element_at(lex, w), F.lit(0)))
+                       lambda w: F.coalesce(F.try_element_at(lex, w), F.lit(0)))
     pos = F.size(F.filter(hits, lambda h: h > 0))
     neg = F.size(F.filter(hits, lambda h: h < 0))
     return F.struct(pos.alias("positive"), neg.alias("negative"))

@@ -59,8 +59,12 @@ def statement_cells(wide: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
                             F.lit(None).cast("string").alias("cell"))
                 .filter(F.lit(False)))
     long = base.unpivot(ids, periods, "header", "cell")
+    # A header shaped like a date but naming none (p_2024_02_30) yields no rows
+    # rather than failing the job.
+    end_date = F.try_to_date(F.substring("header", 3, 10), "yyyy_MM_dd")
     return (long.filter(F.col("cell").isNotNull())
-            .withColumn("end_date", F.to_date(F.substring("header", 3, 10), "yyyy_MM_dd"))
+            .withColumn("end_date", end_date)
+            .filter(F.col("end_date").isNotNull())
             .drop("header"))
 
 

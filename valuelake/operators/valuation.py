@@ -96,7 +96,7 @@ def price_breakdown(scenarios: DataFrame, years: int = YEARS) -> DataFrame:
     """
     df = scenarios.withColumn("_rows", projection(years))
     sum_pv = F.aggregate("_rows", F.lit(0.0), lambda acc, r: acc + r["pv_fcf"])
-    last_fcf = F.element_at("_rows", -1)["fcf"]
+    last_fcf = F.try_element_at("_rows", F.lit(-1))["fcf"]
     tv = terminal_value(last_fcf, "wacc", "terminal_growth")
     pv_tv = present_value(tv, "wacc", F.lit(years))
     ev = sum_pv + pv_tv
