@@ -15,8 +15,11 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_to_utc_date(seconds: Column | str) -> Column:
-    """UTC calendar date of epoch seconds (1704153599 -> 2024-01-01) in any zone."""
-    days = F.floor(_col(seconds) / F.lit(86400)).cast("int")
+    """UTC calendar date of epoch seconds (1704153599 -> 2024-01-01) in any zone.
+
+    Seconds too far out for a date give null instead of failing the job.
+    """
+    days = F.floor(_col(seconds) / F.lit(86400)).try_cast("int")
     return F.date_add(F.lit(_EPOCH_DAY), days)
 
 
