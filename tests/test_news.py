@@ -195,3 +195,36 @@ def test_sentiment_matches_word_counts(spark):
     assert {r.source for r in items} == {"news", "post"}
     for r in items:
         assert (r.positive, r.negative, r.sentiment) == _brute_sentiment(r.text)
+
+
+def _random_tree(rnd, depth=0):
+    """A made-up well-formed HTML fragment and the text its <p> elements hold."""
+    words = ["alpha", "beta", "Zürich", "a&b", "x<y", "  ", "\n", "q\"r"]
+    parts, text = [], []
+    for _ in range(rnd.randint(1, 4)):
+        kind = rnd.choice(["text", "p", "div", "b"] if depth < 3 else ["text", "p"])
+        if kind == "text":
+            w = rnd.choice(words)
+            parts.append(w.replace("&", "&amp;").replace("<", "&lt;").replace('"', "&quot;"))
+        elif kind == "p":
+            inner = [rnd.choice(words) for _ in range(rnd.randint(0, 3))]
+            html = "".join("<b>" + w.replace("&", "&amp;").replace("<", "&lt;") + "</b>"
+                           if rnd.random() < 0.3 else
+                           w.replace("&", "&amp;").replace("<", "&lt;") for w in inner)
+            parts.append(f"<p>{html}</p>")
+            text.append("".join(inner))
+        else:
+            h, t = _random_tree(rnd, depth + 1)
+            parts.append(f"<{kind}>{h}</{kind}>")
+            text.append(t)
+    return "".join(parts), "".join(text)
+
+
+def test_extract_body_on_random_well_formed_pages():
+    import random
+    rnd = random.Random(5)
+    for _ in range(300):
+        body, want = _random_tree(rnd)
+        before, _ = _random_tree(rnd)
+        page = f"<html><body><p>{before}</p><div class=\"top caas-body\">{body}</div><p>tail</p></body></html>"
+        assert ar.extract_body(page) == want
