@@ -7,6 +7,7 @@ Every job is a DataFrame plan over all companies and tickers at once:
 * ``operators`` - DataFrame -> DataFrame steps (reshape, match, profile, price, clean).
 * ``plans``     - named jobs that read a data folder and return a DataFrame.
 * ``streaming`` - incremental loads built on Structured Streaming.
+* ``cli``       - ``python -m valuelake list`` / ``run <job> <data_dir>``.
 """
 
 __version__ = "0.1.0"
