@@ -10,4 +10,12 @@ Every job is a DataFrame plan over all companies and tickers at once:
 * ``cli``       - ``python -m valuelake list`` / ``run <job> <data_dir>``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Send functions that run on executors along with their job, so that workers need no copy
+# of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
