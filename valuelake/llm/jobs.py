@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valuelake.llm import packing, sharding, urls
+from valuelake.llm import decontamination, exact, packing, sharding, toxicity, urls
 
 #: Hosts and paths that a crawl keeps or leaves out.
 URL_RULES = [
@@ -41,3 +41,20 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block the URL of every page by the crawl's rules."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return urls.judge_urls(_table(spark, data_dir, "pages"), rules)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the benchmark's passages in all documents."""
+    return decontamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents with equal texts, whatever the case of A-Z."""
+    return exact.deduplicate_table(_table(spark, data_dir, "documents"))
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labelled documents and grade the toxicity of all."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_severity(docs, _table(spark, data_dir, "labels"))
+    return toxicity.grade_toxicity(docs, model).drop("text")
