@@ -10,7 +10,8 @@ does more work.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 8
@@ -45,3 +46,14 @@ def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         bit = (hashes >> np.uint64(24 + 5 * i)).astype(np.uint32) & np.uint32(31)
         found &= (bits[block, i] >> bit) & np.uint32(1) == 1
     return found
+
+
+def screened(df: DataFrame, hashes: Column, bits: np.ndarray) -> DataFrame:
+    """Rows whose 64-bit hash may have been put in; null hashes never are."""
+    sent = df.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def perhaps(values: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(sent.value, values.to_numpy("int64")))
+
+    return df.where(hashes.isNotNull()).where(perhaps(hashes))

@@ -1,0 +1,48 @@
+"""Connected components of a graph, by Spark joins alone."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from valuelake.llm.staging import staged
+
+
+def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest node reachable from each of the nodes 0 .. n - 1 over edges ``a[i]`` - ``b[i]``."""
+    root = np.arange(n)
+    while len(a):
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return root
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node that is not the smallest of its component.
+
+    ``edges`` has two columns of numbers. A pass moves every edge down twice: a node's
+    larger neighbours are hung on its smallest neighbour, then its smaller ones are. In
+    the end each component is a star around its root. The number of passes grows with the
+    logarithm of the longest path; each writes its edges, so lineage stays short.
+    """
+    a, b = edges.columns
+    ordered = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
+    stars, before = staged(ordered.distinct(), "edges"), None
+    while True:
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first()
+        if state == before or not state[0]:
+            return stars.withColumnRenamed("low", "root")
+        before = state
+        below = stars.groupBy(F.col("node").alias("low")).agg(F.min("low").alias("lowest"))
+        hung = stars.join(below, "low", "left").select("node", F.coalesce("lowest", "low").alias("low")).distinct()
+        lowest = hung.groupBy("node").agg(F.min("low").alias("lowest"))
+        moved = hung.join(lowest, "node").select(F.col("low").alias("node"), F.col("lowest").alias("low"))
+        stars = staged(
+            moved.where("node > low").unionByName(lowest.withColumnRenamed("lowest", "low")).distinct(), "edges"
+        )

@@ -61,16 +61,9 @@ def _equal_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those ``pairs`` (digest, keep_id, published_id) whose two texts are the same."""
     ids = F.explode(F.array("keep_id", "published_id")).alias("doc_id")
     wanted = pairs.select("digest", ids).distinct()
-    bits = docs.sparkSession.sparkContext.broadcast(
-        bloom.build(wanted.select(F.xxhash64("doc_id").alias("hash")), "hash")
-    )
-
-    @F.pandas_udf("boolean")
-    def perhaps_wanted(hashes: pd.Series) -> pd.Series:
-        return pd.Series(bloom.may_hold(bits.value, hashes.to_numpy("int64")))
-
+    bits = bloom.build(wanted.select(F.xxhash64("doc_id").alias("hash")), "hash")
     texts = (
-        docs.where(perhaps_wanted(F.xxhash64("doc_id")))
+        bloom.screened(docs, F.xxhash64("doc_id"), bits)
         .select("doc_id", normalized(F.col("text")).alias("text"))
         .withColumn("digest", F.unhex(F.sha2("text", 256)))
     )
@@ -104,15 +97,12 @@ def deduplicate(published: DataFrame, arriving: DataFrame) -> DataFrame:
     )
     groups = old.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
     keep_id = F.coalesce("joint_id", "keep_id")
-    return (
-        rows.join(groups.join(merged, "digest", "left"), ["digest", "new"])
-        .select(
-            "doc_id",
-            keep_id.alias("keep_id"),
-            F.coalesce("joint_size", "group_size").alias("group_size"),
-            F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"),
-        )
+    return rows.join(groups.join(merged, "digest", "left"), ["digest", "new"]).select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("joint_size", "group_size").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 

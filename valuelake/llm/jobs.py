@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valuelake.llm import decontamination, exact, packing, sharding, toxicity, urls
+from valuelake.llm import decontamination, exact, near, packing, sharding, toxicity, urls
 
 #: Hosts and paths that a crawl keeps or leaves out.
 URL_RULES = [
@@ -58,3 +58,8 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity.fit_severity(docs, _table(spark, data_dir, "labels"))
     return toxicity.grade_toxicity(docs, model).drop("text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose texts are nearly the same."""
+    return near.near_duplicates(_table(spark, data_dir, "documents"))

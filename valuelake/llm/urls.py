@@ -8,7 +8,6 @@ which removes the filter's false positives.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,20 +62,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", blo
     shape = listed.agg(F.max("labels"), F.sort_array(F.collect_set("length"))).first()
     labels, lengths = shape[0] or 1, list(shape[1]) or [0]
     bits = bloom.build(listed.select(F.xxhash64("name").alias("hash")), "hash", blocks)
-    listed_bits = pages.sparkSession.sparkContext.broadcast(bits)
-
-    @F.pandas_udf("boolean")
-    def perhaps_listed(hashes: pd.Series) -> pd.Series:
-        return pd.Series(bloom.may_hold(listed_bits.value, hashes.to_numpy("int64")))
 
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     names = F.explode(_names(F.col("host"), F.col("path"), labels, lengths))
+    looked_up = judged.select("host", "path").distinct().select("host", "path", names.alias("name"))
     found = (
-        judged.select("host", "path")
-        .distinct()
-        .select("host", "path", names.alias("name"))
-        .where(perhaps_listed(F.xxhash64("name")))
+        bloom.screened(looked_up, F.xxhash64("name"), bits)
         .join(listed.select("name", "verdict"), "name")
         .groupBy("host", "path")
         .agg(F.min_by(F.struct("name", "verdict"), F.struct(-F.char_length("name"), "name")).alias("found"))
