@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from valuelake.llm import decontamination, exact, near, packing, sharding, toxicity, urls
+from valuelake.llm import decontamination, exact, near, packing, passages, sharding, toxicity, urls
 
 #: Hosts and paths that a crawl keeps or leaves out.
 URL_RULES = [
@@ -63,3 +64,9 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose texts are nearly the same."""
     return near.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 13 words and more that an earlier document has; kept words as digests."""
+    kept = passages.remove_passages(_table(spark, data_dir, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -50,6 +50,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run ``values[starts[i]:ends[i]]``; runs may overlap."""
+    if not _TABLES:
+        _TABLES.update(up=_powers(_BASE, CHUNK), down=_powers(_BASE_INVERSE, CHUNK))
+    n = len(values)
+    up, down = _TABLES["up"], _TABLES["down"]
+    if n > CHUNK:
+        up, down = _powers(_BASE, n), _powers(_BASE_INVERSE, n)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * up[:n], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[np.minimum(starts, n - 1)]) if n else sums[:0]
+
+
 @dataclass
 class Words:
     """Words of some texts: ``first[i]:first[i + 1]`` are those of text i."""
@@ -77,24 +90,16 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word; equal words have equal hashes in every batch."""
-        if not _TABLES:
-            _TABLES.update(up=_powers(_BASE, CHUNK), down=_powers(_BASE_INVERSE, CHUNK))
         values = _RANDOM[LOWER] if self.lower else _RANDOM
         out = np.empty(len(self), np.uint64)
         i = 0
         while i < len(self):
             start = self.starts[i]
             j = max(i + 1, int(np.searchsorted(self.ends, start + CHUNK, "right")))
-            size = int(self.ends[j - 1] - start)
-            up, down = _TABLES["up"], _TABLES["down"]
-            if size > CHUNK:  # one very long word
-                up, down = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
-            sums = np.zeros(size + 1, np.uint64)
-            np.cumsum(values[self.data[start : start + size]] * up[:size], out=sums[1:])
-            a, b = self.starts[i:j] - start, self.ends[i:j] - start
-            out[i:j] = (sums[b] - sums[a]) * down[a]
+            data = values[self.data[start : self.ends[j - 1]]]
+            out[i:j] = run_hashes(data, self.starts[i:j] - start, self.ends[i:j] - start)
             i = j
-        return mix(out)
+        return out
 
 
 def split(texts: pa.Array, letters: np.ndarray, lower: bool) -> Words:
