@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORDS = 8
@@ -48,12 +48,32 @@ def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-def screened(df: DataFrame, hashes: Column, bits: np.ndarray) -> DataFrame:
-    """Rows whose 64-bit hash may have been put in; null hashes never are."""
-    sent = df.sparkSession.sparkContext.broadcast(bits)
+def perhaps(spark: SparkSession, hashes: Column, bits: np.ndarray) -> Column:
+    """Whether a 64-bit hash, which is not null, may have been put in."""
+    sent = spark.sparkContext.broadcast(bits)
 
     @F.pandas_udf("boolean")
-    def perhaps(values: pd.Series) -> pd.Series:
+    def held(values: pd.Series) -> pd.Series:
         return pd.Series(may_hold(sent.value, values.to_numpy("int64")))
 
-    return df.where(hashes.isNotNull()).where(perhaps(hashes))
+    return held(hashes)
+
+
+def screened(df: DataFrame, hashes: Column, bits: np.ndarray) -> DataFrame:
+    """Rows whose 64-bit hash, which is not null, may have been put in."""
+    return df.where(perhaps(df.sparkSession, hashes, bits))
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents that are not among ``rejected`` (doc_id and text_key, the xxhash64 of the text).
+
+    Only documents that the filter takes for rejected are joined; the others stay where
+    they are. ``rejected`` is read twice: give a written table. Null ids are equal here.
+    """
+    hashes = F.xxhash64("doc_id")
+    bits = build(rejected.select(hashes.alias("hash")), "hash")
+    doubtful = perhaps(docs.sparkSession, hashes, bits)
+    some = docs.where(doubtful).alias("docs")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("rejected.doc_id"))
+    same &= F.xxhash64("docs.text") == F.col("rejected.text_key")
+    return docs.where(~doubtful).unionByName(some.join(rejected.alias("rejected"), same, "left_anti"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from valuelake.llm import bloom
 from valuelake.llm.staging import staged
-from valuelake.llm.words import ALPHANUMERIC, grams, slices, split, whole
+from valuelake.llm.words import ALPHANUMERIC, grams, slices, sliding, split, whole
 
 #: Words in a row that count as contamination.
 SPAN = 10
@@ -34,21 +34,15 @@ def winnowed(hashes: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     ``starts`` lists where windows start that lie within one text. Ties are all kept, so
     the choice depends on the window's content alone.
     """
-    if window == 1:
+    if window == 1 or not len(starts):
         return starts
-    least = np.zeros(len(hashes), np.uint64)
-    least[starts] = np.min([hashes[starts + i] for i in range(window)], axis=0) if len(starts) else 0
-    most = least.copy()
-    for i in range(1, window):
-        most[i:] = np.maximum(most[i:], least[:-i])
-    inside = np.zeros(len(hashes) + 1, np.int64)
-    np.add.at(inside, starts, 1)
-    np.subtract.at(inside, np.minimum(starts + window, len(hashes)), 1)
-    return np.flatnonzero((np.cumsum(inside[:-1]) > 0) & (most == hashes))
+    least = np.zeros(len(hashes) + window - 1, np.uint64)
+    least[starts + window - 1] = sliding(np.minimum, hashes, window)[starts]
+    return np.flatnonzero(sliding(np.maximum, least, window) == hashes)
 
 
 def _marked(texts: DataFrame, key: str, spans: list[int], bits=None) -> DataFrame:
-    """key, n_words and fingerprints (``marks``) with the words around them, for each text.
+    """key, text_key, n_words and fingerprints (``marks``) with the words around them, for each text.
 
     ``bits`` is a broadcast Bloom filter: fingerprints that it does not hold are left out.
     """
@@ -78,9 +72,8 @@ def _marked(texts: DataFrame, key: str, spans: list[int], bits=None) -> DataFram
                             "after": around[i - low + gram :],
                         }
                     )
-            yield pa.record_batch(
-                [part[key], pa.array(np.diff(first), pa.int64()), pa.array(marks, schema[2].type)], schema.names
-            )
+            n_words = pa.array(np.diff(first), pa.int64())
+            yield pa.record_batch([part[key], part["text_key"], n_words, pa.array(marks, pa.list_(mark))], names)
 
     mark = pa.struct(
         [
@@ -92,9 +85,9 @@ def _marked(texts: DataFrame, key: str, spans: list[int], bits=None) -> DataFram
             ("after", pa.list_(pa.string())),
         ]
     )
-    schema = pa.schema([("key", pa.int64()), ("n_words", pa.int64()), ("marks", pa.list_(mark))])
-    plain = texts.select(F.col(key).cast("long").alias(key), F.col("text"))
-    return plain.mapInArrow(read, f"key long, n_words long, marks {_MARKS}")
+    names = ["key", "text_key", "n_words", "marks"]
+    plain = texts.select(F.col(key).cast("long").alias(key), "text", F.xxhash64("text").alias("text_key"))
+    return plain.mapInArrow(read, f"key long, text_key long, n_words long, marks {_MARKS}")
 
 
 def _shared(a: str, b: str) -> Column:
@@ -110,7 +103,7 @@ def _item_lengths(items: DataFrame) -> list[int]:
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents (row, doc_id, n_words) and passages (row, item_id, start, end).
+    """Documents (row, doc_id, text_key, n_words) and passages (row, item_id, start, end).
 
     A passage is a run of words, from ``start`` to before ``end``, that stands in the
     document and in the item: SPAN words or more, or the whole of a shorter item.
@@ -140,11 +133,11 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> tuple[DataFram
         .drop("span")
         .distinct()
     )
-    return read.select("row", F.col("key").alias("doc_id"), "n_words"), passages
+    return read.select("row", F.col("key").alias("doc_id"), "text_key", "n_words"), passages
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_words, n_hit, n_items, items_sha256, contaminated.
+    """One row per document: doc_id, n_words, n_hit, n_items, items_sha256, contaminated, text_key.
 
     ``n_hit`` counts words inside any shared passage. ``items_sha256`` is of the ids of the
     items found, sorted as strings and joined by commas. A null text has no words, and an
@@ -168,4 +161,5 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
+        "text_key",
     )

@@ -27,8 +27,9 @@ def normalized(text: Column) -> Column:
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
-    """doc_id and the SHA-256 ``digest`` of each normalised text."""
-    return docs.select("doc_id", F.unhex(F.sha2(normalized(F.col("text")), 256)).alias("digest"))
+    """doc_id, the SHA-256 ``digest`` of the normalised text, and a hash of the text as it is."""
+    digest = F.unhex(F.sha2(normalized(F.col("text")), 256))
+    return docs.select("doc_id", digest.alias("digest"), F.xxhash64("text").alias("text_key"))
 
 
 def _groups(digests: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def _equal_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def deduplicate(published: DataFrame, arriving: DataFrame) -> DataFrame:
-    """One row per document of both: doc_id, keep_id, group_size, kept, text_sha256.
+    """One row per document of both: doc_id, keep_id, group_size, kept, text_sha256, text_key.
 
     Texts are equal when identical after lower-casing A-Z; null counts as empty. Of equal
     texts the row with the largest doc_id stays. Rows without a doc_id form groups like any
@@ -103,6 +104,7 @@ def deduplicate(published: DataFrame, arriving: DataFrame) -> DataFrame:
         F.coalesce("joint_size", "group_size").alias("group_size"),
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "text_key",
     )
 
 

@@ -58,12 +58,12 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labelled documents and grade the toxicity of all."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity.fit_severity(docs, _table(spark, data_dir, "labels"))
-    return toxicity.grade_toxicity(docs, model).drop("text")
+    return toxicity.grade_toxicity(docs, model)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all documents whose texts are nearly the same."""
-    return near.near_duplicates(_table(spark, data_dir, "documents"))
+    """Group all documents that have four fifths of their pairs of neighbouring words in common."""
+    return near.near_duplicates(_table(spark, data_dir, "documents"), shingle=2)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Find near-duplicate documents with an LSH forest, and confirm them on their full texts.
 
-A document's set holds its distinct runs of two words. Its signature holds the smallest of
+A document's set holds its distinct runs of a few words. Its signature holds the smallest of
 the set under many hash functions; two sets agree in each value with a chance equal to
 their Jaccard similarity. The signatures are sorted in several orders, each by other values.
 In a sorted order, the neighbours of a document are those with the longest common prefix.
@@ -27,8 +27,8 @@ from valuelake.llm.components import connected, local_roots
 from valuelake.llm.staging import staged
 from valuelake.llm.words import NOT_SPACE, Words, grams, mix, slices, split
 
-#: Words in a row that make up a member of a document's set.
-SHINGLE = 2
+#: Words in a row that make up a member of a document's set, if not told otherwise.
+SHINGLE = 5
 
 #: Documents are linked from this similarity on, in percent.
 SIMILAR = 80
@@ -56,7 +56,7 @@ _MULTIPLY, _FLIP = np.random.default_rng(20240521).integers(0, 2**32, (2, BITS),
 _MULTIPLY |= np.uint32(1)
 
 
-def shingle_sets(words: Words, size: int = SHINGLE) -> list[np.ndarray]:
+def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     """Each text's sorted distinct hashes of ``size`` words; fewer words count as one run."""
     hashes = words.hashes()
     runs = grams(hashes, size)
@@ -66,15 +66,15 @@ def shingle_sets(words: Words, size: int = SHINGLE) -> list[np.ndarray]:
     ]
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
+def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
     """doc_id, text_key, n_shingles, set_key, and the signature's ``orders`` and ``bits``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):
-            sets = shingle_sets(split(part["text"], NOT_SPACE, lower=True))
+            sets = shingle_sets(split(part["text"], NOT_SPACE, lower=True), shingle)
             sizes = np.array([len(s) for s in sets])
             filled = np.flatnonzero(sizes)
-            values = np.full((len(sets), BITS), 0, np.uint32)
+            values = np.zeros((len(sets), BITS), np.uint32)
             if len(filled):
                 members = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
                 starts = (np.cumsum(sizes) - sizes)[filled]
@@ -151,19 +151,19 @@ def similar(a: list[np.ndarray], b: list[np.ndarray] | None = None) -> tuple[np.
     return np.concatenate(left), np.concatenate(right)
 
 
-def _confirmed_links(table: pa.Table) -> pa.Table:
+def _confirmed_links(table: pa.Table, shingle: int) -> pa.Table:
     """Links within a part of a group, or between two parts, as (node, root)."""
     batch = table.combine_chunks().to_batches()[0]
-    sets = shingle_sets(split(batch["text"], NOT_SPACE, lower=True))
+    sets = shingle_sets(split(batch["text"], NOT_SPACE, lower=True), shingle)
     nodes, part = np.asarray(batch["node"]), np.asarray(batch["part"])
+    one, other = (np.flatnonzero(part == batch[name][0].as_py()) for name in ("one", "other"))
     if batch["one"][0] == batch["other"][0]:
         a, b = similar(sets)
+    elif len(one) and len(other):
+        a, b = similar([sets[i] for i in one], [sets[i] for i in other])
+        a, b = one[a], other[b]
     else:
-        first, second = np.flatnonzero(part == batch["one"][0].as_py()), np.flatnonzero(part == batch["other"][0].as_py())
-        a, b = (np.zeros(0, int),) * 2
-        if len(first) and len(second):
-            a, b = similar([sets[i] for i in first], [sets[i] for i in second])
-            a, b = first[a], second[b]
+        a = b = np.zeros(0, np.int64)
     roots = local_roots(len(nodes), a, b)
     moved = np.flatnonzero(roots != np.arange(len(nodes)))
     return pa.table({"node": nodes[moved], "root": nodes[roots[moved]]})
@@ -171,10 +171,8 @@ def _confirmed_links(table: pa.Table) -> pa.Table:
 
 def _groups(classes: DataFrame) -> DataFrame:
     """(node, root) for documents that the forest finds alike; groups may hold documents that are not."""
-    order = F.posexplode(
-        F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda i: F.expr("orders").substr(i * 2 * DEPTH + 1, F.lit(2 * DEPTH)))
-    )
-    rows = classes.select("node", "bits", order.alias("order", "values"))
+    keys = F.array(*(F.substring("orders", i * 2 * DEPTH + 1, 2 * DEPTH) for i in range(ORDERS)))
+    rows = classes.select("node", "bits", F.posexplode(keys).alias("order", "values"))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return connected(
         rows.repartitionByRange(parts, "order", "values")
@@ -205,8 +203,8 @@ def _texts_by_task(docs: DataFrame, classes: DataFrame, groups: DataFrame) -> Da
     return texts.join(wanted, same).select("root", "node", "part", "text", F.inline(pair))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept.
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, kept, and text_key (a hash of the text).
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. Documents are
     linked from a Jaccard similarity of 0.8 on; ``component_id`` is the smallest doc_id that
@@ -214,7 +212,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     with nothing. Rows without a doc_id take part; they are kept only in a component that
     has no ids, so copies of a row without one are all kept. Other columns are ignored.
     """
-    read = staged(_signatures(docs), "signatures")
+    read = staged(_signatures(docs, shingle), "signatures")
     # Documents with equal sets are one node from here on.
     first = F.min(F.struct("doc_id", "text_key", "n_shingles", "orders", "bits")).alias("first")
     classes = staged(
@@ -226,19 +224,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     tasks = _texts_by_task(docs, classes, _groups(classes))
     links = connected(
-        tasks.groupBy("root", "one", "other").applyInArrow(_confirmed_links, "node long, root long")
+        tasks.groupBy("root", "one", "other").applyInArrow(
+            lambda table: _confirmed_links(table, shingle), "node long, root long"
+        )
     )
     rooted = classes.join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
     found = rooted.select("set_key", "root").join(smallest, "root").select("set_key", "component_id")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
-        read.select("doc_id", "n_shingles", "set_key")
+        read.select("doc_id", "n_shingles", "set_key", "text_key")
         .join(found, "set_key", "left")
         .select(
             "doc_id",
             "n_shingles",
             component_id.alias("component_id"),
             F.col("doc_id").eqNullSafe(component_id).alias("kept"),
+            "text_key",
         )
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from valuelake.llm.decontamination import winnowed
 from valuelake.llm.staging import staged
-from valuelake.llm.words import NOT_SPACE, grams, run_hashes, slices, split, whole
+from valuelake.llm.words import NOT_SPACE, grams, run_hashes, slices, sliding, split, whole
 
 #: Words in a row that count as a repeated passage.
 SPAN = 13
@@ -44,9 +44,7 @@ class _Part:
         self.words = split(texts, NOT_SPACE, lower=False)
         self.hashes, self.first = self.words.hashes(), self.words.first
         self.at = whole(self.first, SPAN)  # where edges start
-
-    def rows(self, at: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.first, at, "right") - 1
+        self.owner = self.words.rows()
 
     def edges(self) -> np.ndarray:
         return grams(self.hashes, SPAN)[self.at]
@@ -59,13 +57,13 @@ class _Part:
         begins[self.first] = True
         starts = np.flatnonzero(begins[:-1])
         ends = np.append(starts[1:], len(self.hashes)) + SPAN - 1
-        ends = np.minimum(ends, self.first[self.rows(starts) + 1])
+        ends = np.minimum(ends, self.first[self.owner[starts] + 1])
         long_enough = ends - starts >= SPAN
         starts, ends = starts[long_enough], ends[long_enough]
         return starts, run_hashes(self.hashes, starts, ends) + (ends - starts).astype(np.uint64)
 
-    def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
-        found = grams(self.hashes, GRAM)
+    def fingerprints(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of all hashes of GRAM words that are kept: word positions and hashes."""
         at = winnowed(found, self.at, SPAN - GRAM + 1)
         return at, found[at]
 
@@ -76,8 +74,15 @@ class _Part:
         known = np.sort(np.asarray(lists.flatten()).view(np.uint64) + own)
         if not len(known):
             return np.zeros(len(at), bool)
-        sought = hashes + self.rows(at).astype(np.uint64) * _APART
-        return known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought
+        sought = hashes + self.owner[at].astype(np.uint64) * _APART
+        # Most are not listed, and their first 20 bits rule them out.
+        heads = np.zeros(1 << 20, bool)
+        heads[known >> np.uint64(44)] = True
+        found = np.flatnonzero(heads[sought >> np.uint64(44)])
+        sought = sought[found]
+        out = np.zeros(len(at), bool)
+        out[found[known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought]] = True
+        return out
 
     def on_paths(self, known: pa.Array) -> np.ndarray:
         """Which edges lie on paths that an earlier document has."""
@@ -88,16 +93,17 @@ class _Part:
 
     def in_doubt(self, paths: pa.Array, fingerprints: pa.Array) -> np.ndarray:
         """Which edges may be repeated, but are not on repeated paths."""
-        found = grams(self.hashes, GRAM)
-        shared = np.zeros(len(found), bool)
-        at, hashes = self.fingerprints()
-        shared[at[self.listed(fingerprints, at, hashes)]] = True
-        window = range(SPAN - GRAM + 1)
         if not len(self.at):
             return np.zeros(0, bool)
-        least = np.min([found[self.at + i] for i in window], axis=0)
-        doubt = np.any([shared[self.at + i] & (found[self.at + i] == least) for i in window], axis=0)
-        return doubt & ~self.on_paths(paths)
+        window = SPAN - GRAM + 1
+        found = grams(self.hashes, GRAM)
+        at, hashes = self.fingerprints(found)
+        at = at[self.listed(fingerprints, at, hashes)]
+        shared = np.full(len(found), 2**64 - 1, np.uint64)
+        shared[at] = found[at]
+        # An edge's own fingerprint is the smallest in it.
+        doubt = sliding(np.minimum, shared, window) == sliding(np.minimum, found, window)
+        return doubt[self.at] & ~self.on_paths(paths)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Part]]:
@@ -106,7 +112,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _pairs(batch: pa.RecordBatch, texts: _Part, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    ids = batch["doc_id"].take(pa.array(texts.rows(at)))
+    ids = batch["doc_id"].take(pa.array(texts.owner[at]))
     return pa.record_batch([pa.array(hashes.view(np.int64)), ids], ["hash", "doc_id"])
 
 
@@ -117,7 +123,7 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, texts in _parts(batches):
-        yield _pairs(part, texts, *texts.fingerprints())
+        yield _pairs(part, texts, *texts.fingerprints(grams(texts.hashes, GRAM)))
 
 
 def _doubtful_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuelake.llm.staging import staged
@@ -161,16 +161,12 @@ def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     return SeverityModel(spread, thresholds)
 
 
-def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Add ``severity`` (expected grade), ``grade`` (exceeded more likely than not) and ``toxic`` to documents.
-
-    Null and empty texts have no features and get the lowest severity. Columns of these
-    names in ``docs`` are replaced.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
+def graded(spark: SparkSession, model: SeverityModel, text: str = "text") -> Column:
+    """``severity`` (the expected grade) and ``grade`` (the highest that is more likely than not)."""
+    sent = spark.sparkContext.broadcast((model.weights, model.thresholds))
 
     @F.pandas_udf("severity double, grade int")
-    def graded(texts: pd.Series) -> pd.DataFrame:
+    def grade(texts: pd.Series) -> pd.DataFrame:
         weights, thresholds = sent.value
         scores = []
         for part in slices(pa.record_batch([pa.array(texts, pa.string())], ["text"])):
@@ -179,9 +175,17 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
         chance = 1 / (1 + np.exp(thresholds - np.concatenate([np.zeros(0), *scores])[:, None]))
         return pd.DataFrame({"severity": chance.sum(1), "grade": (chance >= 0.5).sum(1)})
 
+    return grade(text)
+
+
+def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """One row per document: doc_id, severity, grade, toxic (grade 1 or worse).
+
+    Null and empty texts have no features and get the lowest severity. Rows with a null or
+    repeated doc_id are graded like any other; other columns are ignored.
+    """
     return (
-        docs.drop("severity", "grade", "toxic")
-        .withColumn("_graded", graded("text"))
-        .select("*", "_graded.*", (F.col("_graded.grade") > 0).alias("toxic"))
-        .drop("_graded")
+        docs.select("doc_id", graded(docs.sparkSession, model).alias("graded"))
+        .select("doc_id", "graded.*")
+        .withColumn("toxic", F.col("grade") > 0)
     )

@@ -133,6 +133,16 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def sliding(pick: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
+    """``pick`` (like np.minimum) over every n consecutive values."""
+    width = 1
+    while width < n:
+        step = min(width, n - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
+
+
 def whole(first: np.ndarray, n: int) -> np.ndarray:
     """Indexes of the word positions at which n consecutive words of one text start."""
     left = np.repeat(first[1:], np.diff(first)) - np.arange(first[-1])
