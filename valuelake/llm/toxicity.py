@@ -83,9 +83,12 @@ def _severity(toxic: np.ndarray, marks: np.ndarray) -> np.ndarray:
 def fit_ordinal(
     rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int, steps: int = 400, ridge: float = 1e-5
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds that make the grades likely; text ``rows[i]`` has feature ``columns[i]``."""
+    """Weights and thresholds that make the grades likely; text ``rows[i]`` has feature ``columns[i]``.
+
+    Texts of grade 0 count as much, together, as all others.
+    """
     top = max(int(grades.max(initial=0)), 1)
-    n = max(len(grades), 1)
+    share = 0.5 / np.maximum(np.bincount(np.minimum(grades, 1), minlength=2), 1)[np.minimum(grades, 1)]
     x = np.concatenate([np.zeros(features), np.arange(1.0, top + 1)])
     mean, square = np.zeros_like(x), np.zeros_like(x)
     for step in range(1, steps + 1):
@@ -95,10 +98,10 @@ def fit_ordinal(
         lower = 1 / (1 + np.exp(np.minimum(edges[grades + 1] - score, 700)))
         lower[grades == top] = 0
         chance = np.maximum(upper - lower, 1e-9)
-        slope = np.concatenate([np.bincount(columns, (upper + lower - 1)[rows], features), np.zeros(top)]) / n
-        up = np.bincount(grades, upper * (1 - upper) / chance, top + 2)
-        down = np.bincount(grades + 1, lower * (1 - lower) / chance, top + 2)
-        slope[features:] = (up - down)[1 : top + 1] / n
+        slope = np.concatenate([np.bincount(columns, (share * (upper + lower - 1))[rows], features), np.zeros(top)])
+        up = np.bincount(grades, share * upper * (1 - upper) / chance, top + 2)
+        down = np.bincount(grades + 1, share * lower * (1 - lower) / chance, top + 2)
+        slope[features:] = (up - down)[1 : top + 1]
         slope[:features] += ridge * x[:features]
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)

@@ -25,7 +25,7 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
-#: Bytes hashed at a time, and bytes of text handled at a time by ``slices``.
+#: Bytes of text handled at a time, which bounds the memory of a task.
 CHUNK = 1 << 20
 
 _RANDOM = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
@@ -149,7 +149,7 @@ def whole(first: np.ndarray, n: int) -> np.ndarray:
     return np.flatnonzero(left >= n)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", size: int = 4 * CHUNK) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = CHUNK) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part has about ``size`` bytes of text; a longer text is a part of its own."""
     lengths = np.cumsum(np.asarray(pa.compute.binary_length(batch[column]).fill_null(0), dtype=np.int64))
     i = 0
