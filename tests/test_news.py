@@ -220,6 +220,19 @@ def _random_tree(rnd, depth=0):
     return "".join(parts), "".join(text)
 
 
+@pytest.mark.parametrize("inside,text", [
+    # Made-up fragments of badly nested markup.
+    ("<ul><li><p>one<li>two</ul>", "one"),
+    ("<b><p>one</b>two</p>", "onetwo"),
+    ("<p>one</span>two</p><p>three</p>", "onetwothree"),
+    ("<p/>text", "text"),
+    ("<p>a</p><![x[ y]]><p>b</p>", "ab"),
+    ("<table><tr><td><p>one<td>two</table><p>three", "onethree"),
+])
+def test_extract_body_follows_html_nesting(inside, text):
+    assert ar.extract_body(f'<span><div class="caas-body">{inside}</div>') == text
+
+
 def test_extract_body_on_random_well_formed_pages():
     import random
     rnd = random.Random(5)

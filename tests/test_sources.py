@@ -11,7 +11,8 @@ from valuelake import schemas
 from valuelake.functions import pad_cik
 from valuelake.operators import statements as st
 from valuelake.sources import sinks
-from valuelake.sources.fact_store import FactStore, committed_versions, register_facts
+from valuelake.sources.fact_log import PROVENANCE, FactLog
+from valuelake.sources.fact_store import FactStore, register_facts, written_versions
 from valuelake.sources.tables import read_statements
 
 
@@ -31,9 +32,9 @@ def test_store_upsert_is_idempotent_and_skips_empty_batches(spark):
     assert [r.value for r in first] == [11.0]
     again = sorted(store.upsert(batch).collect())
     assert again == first
-    assert committed_versions(spark, root) == [1, 2]
+    assert written_versions(spark, root) == [1, 2]
     store.upsert(batch.filter("value < 0"))
-    assert committed_versions(spark, root) == [1, 2]
+    assert written_versions(spark, root) == [1, 2]
     view = register_facts(spark, root, "facts_under_test")
     assert spark.sql("SELECT count(*) FROM facts_under_test").first()[0] == view.count() == 1
 
@@ -51,6 +52,39 @@ def test_unfinished_version_is_ignored(spark):
     os.makedirs(f"{root}/v=000001")
     assert FactStore(spark, root).read().count() == 0
     assert FactStore(spark, root).read().schema == schemas.FACTS
+    rows = [_fact(1, "Revenue", 10) + (dt.date(2026, 2, 1), "a-1")]
+    batch = spark.createDataFrame(rows, PROVENANCE)
+    assert FactStore(spark, root).upsert(batch).count() == 1
+    os.makedirs(f"{root}/v=000003")
+    assert FactStore(spark, root).upsert(batch).count() == 1
+
+
+def test_log_goes_on_after_writes_that_died(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log"
+    log = FactLog(spark, root)
+    rows = [_fact(1, "Revenue", 10) + (dt.date(2026, 2, 1), "a-1")]
+    batch = spark.createDataFrame(rows, PROVENANCE)
+    for folder in ("log/s000000001", "base/v000000002", "log/s000000004"):
+        os.makedirs(f"{root}/{folder}")
+        log.append(batch)
+    log.compact(every=4)
+    assert log.rows().count() == 3
+    os.makedirs(f"{root}/base/v000000009")
+    log.compact()
+    log.compact()
+    log.append(batch)
+    assert log.rows().count() == 2 and log.read().count() == 1
+
+
+def test_csv_statements_with_different_headers(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up statements: the second file has another period in the same place.
+    ids = "cik,ticker,accession,form,statement_type,line_no,label,concept"
+    for name, period in (("a", "p_2024_12_31"), ("b", "p_2025_12_31")):
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(f"{ids},{period}\n1,,{name},10-K,Income Statement,1,Revenue,,{period[2:6]}\n")
+    found = st.statement_facts(read_statements(spark, folder, "csv"))
+    assert sorted((r.accession, r.end_date.year, r.value) for r in found.collect()) == [("a", 2024, 2024.0), ("b", 2025, 2025.0)]
 
 
 def test_upsert_keys_default_and_four_column(spark):

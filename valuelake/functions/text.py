@@ -17,7 +17,7 @@ _LABEL_PUNCTUATION = "[‘’'\"()\\-,.]"
 # Characters the exact-match key deletes: ' ’ -
 _MATCH_KEY_DELETES = "'’-"
 # A plain decimal number: optional sign, digits with optional fraction, optional exponent.
-PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -82,10 +82,12 @@ def label_score(norm_a: Column | str, norm_b: Column | str,
 def plain_number(c: Column | str) -> Column:
     """The cell as a double when its text is a plain decimal number, else null.
 
-    Empty text, NaN, thousands separators, parentheses and dashes give null.
+    Empty text, NaN, thousands separators, parentheses and dashes give null, and so
+    does a number too large for a double.
     """
     c = _col(c)
-    return F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
+    number = c.try_cast("double")
+    return F.when(c.rlike(PLAIN_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def any_contains(text: Column | str, needles: Column | str) -> Column:

@@ -23,6 +23,26 @@ P_CLOSERS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is raw text, not markup.
 RAW_TEXT = frozenset(["script", "style"])
+# Inline markup: its end tag does not end a block that was opened inside it.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# Elements that the end tag of an unknown or inline element never reaches past.
+SPECIAL = P_CLOSERS | RAW_TEXT | frozenset(
+    "body button caption center colgroup dd dt head html iframe li marquee noscript object select "
+    "summary tbody td template textarea tfoot th thead title tr".split())
+# Elements that end tags inside them never reach past.
+SCOPE = frozenset("caption html marquee object table td template th".split())
+# Start tags that end an open element of the same kind, and the elements that keep them from it.
+_LISTS = SPECIAL - {"address", "div", "p"}
+SIBLINGS = {
+    "li": ({"li"}, _LISTS - {"li"}),
+    "dd": ({"dd", "dt"}, _LISTS - {"dd", "dt"}),
+    "dt": ({"dd", "dt"}, _LISTS - {"dd", "dt"}),
+    "td": ({"td", "th"}, {"table"}),
+    "th": ({"td", "th"}, {"table"}),
+    "tr": ({"tr"}, {"table"}),
+    "tbody": ({"tbody", "thead", "tfoot"}, {"table"}),
+    "tfoot": ({"tbody", "thead", "tfoot"}, {"table"}),
+}
 
 
 class _BodyParser(HTMLParser):
@@ -36,6 +56,10 @@ class _BodyParser(HTMLParser):
         self.done = False
         self.parts: list[str] = []
 
+    def parse_html_declaration(self, i: int) -> int:
+        # Outside embedded XML, "<![" starts a comment that ends at the next ">".
+        return self.parse_bogus_comment(i) if self.rawdata[i : i + 3] == "<![" else super().parse_html_declaration(i)
+
     def _matches(self, tag, attrs) -> bool:
         if tag != self.want_tag:
             return False
@@ -46,23 +70,29 @@ class _BodyParser(HTMLParser):
                 return True
         return False
 
-    def _pop_to(self, index: int) -> None:
+    def _find(self, tags, barriers) -> int | None:
+        """Place of the innermost open element of ``tags`` that no barrier shields."""
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i] in tags:
+                return i
+            if self.stack[i] in barriers:
+                return None
+        return None
+
+    def _close(self, index: int | None) -> None:
+        """End the element at ``index`` with all inside it."""
+        if index is None:
+            return
         del self.stack[index:]
         if self.container_depth is not None and len(self.stack) <= self.container_depth:
             self.container_depth = None
             self.done = True
 
-    def _close_p(self) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i] == "p":
-                self._pop_to(i)
-                return
-            if self.container_depth is not None and i <= self.container_depth:
-                return
-
     def handle_starttag(self, tag, attrs):
-        if tag in P_CLOSERS and "p" in self.stack:
-            self._close_p()
+        if tag in SIBLINGS:
+            self._close(self._find(*SIBLINGS[tag]))
+        if tag in P_CLOSERS or tag in ("li", "dd", "dt"):
+            self._close(self._find({"p"}, SCOPE | {"button"}))
         if tag in VOID:
             return
         if not self.done and self.container_depth is None and self._matches(tag, attrs):
@@ -70,24 +100,32 @@ class _BodyParser(HTMLParser):
         self.stack.append(tag)
 
     def handle_startendtag(self, tag, attrs):
-        if tag in P_CLOSERS and "p" in self.stack:
-            self._close_p()
+        # The slash of "<p/>" means nothing in HTML.
+        self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag == "p" and "p" not in self.stack:
-            return
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i] == tag:
-                self._pop_to(i)
+        if tag in FORMATTING:
+            index = self._find({tag}, SCOPE)
+            if index is None or not SPECIAL.intersection(self.stack[index + 1:]):
+                self._close(index)
                 return
+            # Blocks inside stay open; only the markup around them ends.
+            del self.stack[index]
+            if self.container_depth is not None and index < self.container_depth:
+                self.container_depth -= 1
+        elif tag == "p":
+            self._close(self._find({"p"}, SCOPE | {"button"}))
+        elif tag in SPECIAL:
+            self._close(self._find({tag}, SCOPE - {tag}))
+        else:
+            self._close(self._find({tag}, SPECIAL))
 
     def handle_data(self, data):
         if self.container_depth is None or not self.stack:
             return
         if self.stack[-1] in RAW_TEXT:
             return
-        inner = self.stack[self.container_depth + 1:]
-        if "p" in inner:
+        if "p" in self.stack[self.container_depth + 1:]:
             self.parts.append(data)
 
 
@@ -105,9 +143,9 @@ def extract_body(html: str | None, tag: str = "div", css_class: str | None = "ca
         parser.feed(html)
         parser.close()
     except (AssertionError, ValueError):
-        # The standard parser gives up on a few malformed documents; such a page
-        # counts as having no readable container instead of failing its task.
-        return ""
+        # The standard parser gives up on a few malformed documents; what it has
+        # read until then counts.
+        pass
     return "".join(parser.parts)
 
 
@@ -123,7 +161,7 @@ def body_udf(tag: str = "div", css_class: str | None = "caas-body"):
 
 def latest_pages(pages: DataFrame) -> DataFrame:
     """One page per URL: the newest fetch, ties to the greatest html."""
-    best = F.max_by(F.struct("status", "html"), F.struct("fetched_at", "html"))
+    best = F.max(F.struct("fetched_at", "html", "status"))
     return pages.groupBy("url").agg(best.alias("p")).select("url", "p.status", "p.html")
 
 

@@ -67,10 +67,11 @@ def with_measures(inputs: DataFrame) -> DataFrame:
     rn = F.try_element_at("rev", F.lit(-1))["value"]
     ratio = F.try_divide(r1, rn)
     root = F.pow(ratio, F.lit(1.0) / (n - 1).cast("double")) - F.lit(1.0)
-    no_root = (rn > 0) & (ratio < 0) & (n >= 3)
+    no_root = (ratio < 0) & (n >= 3)
     raw = F.when(n < 2, F.lit(None).cast("double")).when(no_root, F.lit(None).cast("double")) \
         .when(rn > 0, root).otherwise(F.lit(0.0))
-    cagr = F.least(F.greatest(raw, F.lit(GROWTH_FLOOR)), F.lit(GROWTH_CAP))
+    # greatest() and least() skip nulls, so unknown growth has to stay out of them.
+    cagr = F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(GROWTH_FLOOR)), F.lit(GROWTH_CAP)))
 
     df = inputs.withColumn("pairs", _pairs_expr())
     n_pairs = F.size("pairs")

@@ -80,7 +80,7 @@ def rejected_cells(wide: DataFrame) -> DataFrame:
     """Non-null cells that parsing drops, with the reason, for data-quality review.
 
     'not_a_number' under a period column whose text is not a plain number;
-    'bad_header' for any cell under a column that is not a period column.
+    'bad_header' for any cell under a column that names no period.
     """
     periods = set(period_columns(wide))
     cells = cell_columns(wide)
@@ -92,7 +92,9 @@ def rejected_cells(wide: DataFrame) -> DataFrame:
     long = (wide.select("accession", "statement_type", "line_no", *cells)
             .unpivot(["accession", "statement_type", "line_no"], cells, "header", "cell")
             .filter(F.col("cell").isNotNull()))
-    is_period = F.col("header").isin(sorted(periods)) if periods else F.lit(False)
+    # A date that does not exist is no period: its cells give no facts either.
+    dated = F.try_to_date(F.substring("header", 3, 10), "yyyy_MM_dd").isNotNull()
+    is_period = F.col("header").isin(sorted(periods)) & dated if periods else F.lit(False)
     reason = (F.when(~is_period, F.lit("bad_header"))
               .when(plain_number("cell").isNull(), F.lit("not_a_number")))
     return long.withColumn("reason", reason).filter(F.col("reason").isNotNull())

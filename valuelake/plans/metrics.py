@@ -1,8 +1,8 @@
 """Jobs that resolve standard metrics from the fact store.
 
-All jobs read the annual fact store written by ``build_fact_store``. Within one
-Spark application the store for a data folder is built once and then read by
-every job, as a warehouse table would be.
+Jobs read a fact store: the one at ``store_root`` where that is given, else one
+built from the data folder, which all jobs of a Spark application share until new
+files land.
 """
 
 from __future__ import annotations
@@ -16,22 +16,27 @@ from valuelake.operators import matching as mt
 from valuelake.plans.fundamentals import build_facts
 from valuelake.session import run_dir
 from valuelake.sources.fact_store import FactStore
+from valuelake.sources.tables import files_state, table_path
 
-_STORES: dict[tuple, str] = {}
+_STORES: dict[tuple, tuple] = {}
 
 
 def fact_store(spark: SparkSession, data_dir: str, form: str = "10-K",
-               n_filings: int = 5) -> DataFrame:
-    """The fact store of ``data_dir`` for ``form``, built on first use in this application."""
+               n_filings: int = 5, store_root: str | None = None) -> DataFrame:
+    """The facts of ``data_dir`` for ``form``, or those of the store kept at ``store_root``.
+
+    Without ``store_root`` a store is built on first use in this application, and
+    again whenever the landed statements or filings have changed since.
+    """
+    if store_root is not None:
+        return FactStore(spark, store_root).read().filter(F.col("form") == form)
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), form, n_filings)
-    root = _STORES.get(key)
-    if root is not None:
-        store = FactStore(spark, root)
-        if store.latest_version() is not None:
-            return store.read()
-    root = run_dir(spark, f"fact-store-{form.replace('/', '_')}")
-    build_facts(spark, data_dir, root, form=form, n_filings=n_filings)
-    _STORES[key] = root
+    state = tuple(files_state(spark, table_path(data_dir, t)) for t in ("filings", "statement_lines"))
+    built, root = _STORES.get(key, (None, None))
+    if built != state or FactStore(spark, root).latest_version() is None:
+        root = run_dir(spark, f"fact-store-{form.replace('/', '_')}")
+        build_facts(spark, data_dir, root, form=form, n_filings=n_filings)
+        _STORES[key] = (state, root)
     return FactStore(spark, root).read()
 
 
@@ -48,13 +53,18 @@ def rules_for(metrics: list[str] | None = None) -> R.MetricRules:
 
 def resolution(spark: SparkSession, data_dir: str, periods: int = 5,
                rules: R.MetricRules | None = None, form: str = "10-K",
-               threshold: float = 0.60) -> mt.Resolution:
-    return mt.Resolution(fact_store(spark, data_dir, form), rules or rules_for(), periods, threshold)
+               threshold: float = 0.60, store_root: str | None = None) -> mt.Resolution:
+    facts = fact_store(spark, data_dir, form, store_root=store_root)
+    return mt.Resolution(facts, rules or rules_for(), periods, threshold)
 
 
-def metric_series(spark: SparkSession, data_dir: str, periods: int = 5) -> DataFrame:
-    """Twelve standard metrics per company as newest-first series (exact, else fuzzy)."""
-    return resolution(spark, data_dir, periods).series
+def metric_series(spark: SparkSession, data_dir: str, periods: int = 5, threshold: float = 0.60,
+                  store_root: str | None = None) -> DataFrame:
+    """Twelve standard metrics per company as newest-first series (exact, else fuzzy).
+
+    ``threshold`` is the least score of a fuzzy match.
+    """
+    return resolution(spark, data_dir, periods, threshold=threshold, store_root=store_root).series
 
 
 def latest_periods_short(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +85,8 @@ CUSTOM_REQUESTS = [
 
 
 def custom_metric_series(spark: SparkSession, data_dir: str,
-                         requests: list[R.MetricRequest] | None = None) -> DataFrame:
+                         requests: list[R.MetricRequest] | None = None, threshold: float = 0.60,
+                         store_root: str | None = None) -> DataFrame:
     """Series for caller-defined metrics: own aliases and statement scope.
 
     The default requests show each kind of override: a new metric with its own
@@ -83,7 +94,7 @@ def custom_metric_series(spark: SparkSession, data_dir: str,
     built-in metric with a replaced alias list.
     """
     rules = R.MetricRules(requests or CUSTOM_REQUESTS)
-    return resolution(spark, data_dir, rules=rules).series
+    return resolution(spark, data_dir, rules=rules, threshold=threshold, store_root=store_root).series
 
 
 def metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:

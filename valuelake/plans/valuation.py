@@ -20,13 +20,13 @@ PROFILE_METRICS = ["revenue", "operating_cash_flow", "capex", "cash", "long_term
                    "shares_outstanding"]
 
 
-def valuation_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def valuation_series(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Resolved series of the six metrics a valuation reads (periods 5 requested)."""
-    return resolution(spark, data_dir, periods=5, rules=rules_for(PROFILE_METRICS)).series
+    return resolution(spark, data_dir, periods=5, rules=rules_for(PROFILE_METRICS), store_root=store_root).series
 
 
-def measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.with_measures(pf.valuation_inputs(valuation_series(spark, data_dir)))
+def measures(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    return pf.with_measures(pf.valuation_inputs(valuation_series(spark, data_dir, store_root)))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +59,10 @@ def business_model_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.business_model_classes(measures(spark, data_dir))
 
 
-def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_profiles(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Valuation profile and status of every company in the company table."""
     companies = pf.universe(read_table(spark, data_dir, "companies"))
-    return pf.company_profiles(measures(spark, data_dir), companies)
+    return pf.company_profiles(measures(spark, data_dir, store_root), companies)
 
 
 def scenario_assumptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +71,16 @@ def scenario_assumptions(spark: SparkSession, data_dir: str) -> DataFrame:
         "cik", "form", "scenario", *va.SCENARIO_COLUMNS)
 
 
-def value_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_companies(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Share price of every company under three generated scenarios, or its status."""
-    return va.value_companies(company_profiles(spark, data_dir))
+    return va.value_companies(company_profiles(spark, data_dir, store_root))
 
 
-def value_custom_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price of every valid company under each scenario of the scenario grid."""
+def value_custom_scenarios(spark: SparkSession, data_dir: str, years: int = va.YEARS,
+                           store_root: str | None = None) -> DataFrame:
+    """Price of every valid company under each scenario of the grid, projected over ``years``."""
     grid = read_table(spark, data_dir, "scenario_grid")
-    return va.value_scenarios(company_profiles(spark, data_dir), grid)
+    return va.value_scenarios(company_profiles(spark, data_dir, store_root), grid, years)
 
 
 def cash_flow_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

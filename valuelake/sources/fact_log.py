@@ -5,7 +5,8 @@ appends each batch instead and resolves keys when read:
 
 * ``log/s<seq>`` holds one appended batch; ``seq`` grows with every append,
   across restarts.
-* ``base/v<seq>`` is a compacted snapshot holding every batch up to ``seq``.
+* ``base/v<seq>`` is a compacted snapshot holding every batch before ``seq``.
+  Snapshots and batches share one numbering; a write that died keeps its number.
   Each folder is its own Parquet table; readers union the snapshot and the
   batches after it, so regular compaction keeps that union short.
 * Reading keeps one row per key: the greatest (or least) by a fixed order of
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valuelake import schemas
-from valuelake.sources.fact_store import committed_versions
+from valuelake.sources.fact_store import is_committed, written_versions
 
 PROVENANCE = schemas.struct(*[(f.name, f.dataType) for f in schemas.FACTS.fields],
                             ("filed", schemas.DT), ("accession", schemas.S))
@@ -55,14 +56,24 @@ class KeyedLog:
         self.keep = keep
         self.partition_by = partition_by
 
-    def _seqs(self, folder: str, prefix: str) -> list[int]:
-        return committed_versions(self.spark, f"{self.root}/{folder}", prefix)
-
     def _path(self, folder: str, prefix: str, seq: int) -> str:
         return f"{self.root}/{folder}/{prefix}{seq:09d}"
 
+    def _written(self, folder: str, prefix: str) -> list[int]:
+        return written_versions(self.spark, f"{self.root}/{folder}", prefix)
+
     def _next_seq(self) -> int:
-        return max([0, *self._seqs("log", "s"), *self._seqs("base", "v")]) + 1
+        return max([0, *self._written("log", "s"), *self._written("base", "v")]) + 1
+
+    def _snapshot(self) -> int:
+        """Number of the newest committed snapshot, 0 if there is none."""
+        newest_first = reversed(self._written("base", "v"))
+        return next((v for v in newest_first if is_committed(self.spark, self._path("base", "v", v))), 0)
+
+    def _batches(self, since: int) -> list[int]:
+        """Numbers of committed batches after ``since``."""
+        later = [s for s in self._written("log", "s") if s > since]
+        return [s for s in later if is_committed(self.spark, self._path("log", "s", s))]
 
     def _write(self, df: DataFrame, path: str) -> None:
         writer = df.write.mode("errorifexists")
@@ -77,14 +88,13 @@ class KeyedLog:
         return seq
 
     def exists(self) -> bool:
-        return bool(self._seqs("log", "s") or self._seqs("base", "v"))
+        return bool(self._snapshot() or self._batches(0))
 
     def rows(self) -> DataFrame:
         """Snapshot rows plus every batch appended after the snapshot."""
-        bases = self._seqs("base", "v")
-        since = bases[-1] if bases else 0
-        paths = [self._path("base", "v", since)] if bases else []
-        paths += [self._path("log", "s", s) for s in self._seqs("log", "s") if s > since]
+        since = self._snapshot()
+        paths = [self._path("base", "v", since)] if since else []
+        paths += [self._path("log", "s", s) for s in self._batches(since)]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         parts = [self.spark.read.schema(self.schema).parquet(p).select(*self.columns) for p in paths]
@@ -105,14 +115,12 @@ class KeyedLog:
         """The table as readers see it, with every stored column."""
         return self.resolve(self.rows())
 
-    def compact(self) -> None:
-        """Write a snapshot holding everything appended so far."""
-        bases = self._seqs("base", "v")
-        upto = max([0, *self._seqs("log", "s"), *bases])
-        if upto == 0 or (bases and bases[-1] == upto):
+    def compact(self, every: int = 1) -> None:
+        """Write a snapshot if at least ``every`` batches were appended since the last one."""
+        if len(self._batches(self._snapshot())) < every:
             return
         snapshot = self.resolved().sortWithinPartitions(*self.key)
-        self._write(snapshot, self._path("base", "v", upto))
+        self._write(snapshot, self._path("base", "v", self._next_seq()))
 
 
 class FactLog(KeyedLog):

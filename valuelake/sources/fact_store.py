@@ -29,19 +29,19 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, root: str, prefix: str = _PREFIX) -> list[int]:
-    """Numbers of the ``<prefix><number>`` folders under ``root`` whose write completed."""
-    jvm = spark.sparkContext._jvm
+def written_versions(spark: SparkSession, root: str, prefix: str = _PREFIX) -> list[int]:
+    """Numbers of all ``<prefix><number>`` folders under ``root``, unfinished ones included."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(prefix):]))
-    return sorted(out)
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the write of the folder at ``path`` completed."""
+    p, fs = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(p)
 
 
 class FactStore:
@@ -65,8 +65,9 @@ class FactStore:
         return f"{self.root}/{_PREFIX}{version:06d}"
 
     def latest_version(self) -> int | None:
-        versions = committed_versions(self.spark, self.root)
-        return versions[-1] if versions else None
+        """Number of the newest committed version; older folders are not looked at."""
+        newest_first = reversed(written_versions(self.spark, self.root))
+        return next((v for v in newest_first if is_committed(self.spark, self.version_path(v))), None)
 
     def read(self) -> DataFrame:
         """The newest committed version; an empty typed table when there is none."""
@@ -124,7 +125,8 @@ class FactStore:
         if current is not None and batch.isEmpty():
             return self.read()
         merged = self.merge(batch)
-        target = self.version_path((current or 0) + 1)
+        # A write that died keeps its number, so the next one goes beyond it.
+        target = self.version_path(max([0, *written_versions(self.spark, self.root)]) + 1)
         (merged.sortWithinPartitions("cik", "statement_type", "concept_id", "end_date")
          .write.mode("errorifexists").partitionBy("form").parquet(target))
         return self.read()

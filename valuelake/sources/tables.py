@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valuelake import schemas
@@ -55,17 +56,41 @@ def read_statements(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     companies report different periods); the scan itself uses the explicit
     schema built from them.
     """
+    if fmt == "csv":
+        return _read_csv_statements(spark, path)
     reader = spark.read.format(fmt)
     if fmt == "parquet":
         reader = reader.option("mergeSchema", "true")
-    if fmt == "csv":
-        # CSV columns match by position: files under ``path`` must share one header.
-        reader = reader.option("header", "true")
-    footer = reader.load(path).schema
-    typed = spark.read.format(fmt).schema(statement_schema(footer))
-    if fmt == "csv":
-        typed = typed.option("header", "true")
-    return typed.load(path)
+    return spark.read.format(fmt).schema(statement_schema(reader.load(path).schema)).load(path)
+
+
+def _read_csv_statements(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV statements, whose columns match by position: files of one header at a time."""
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        header = tuple(spark.read.option("header", "true").csv(file).columns)
+        groups.setdefault(header, []).append(file)
+    ids = {name: kind for name, kind in schemas.STATEMENT_ID_FIELDS}
+    parts = []
+    for header, files in groups.items():
+        schema = T.StructType([T.StructField(c, ids.get(c, T.StringType()), True) for c in header])
+        parts.append(spark.read.option("header", "true").schema(schema).csv(files))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out.select(*[F.col(c) if c in out.columns else F.lit(None).cast(k).alias(c) for c, k in ids.items()],
+                      *[c for c in out.columns if c not in ids])
+
+
+def files_state(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and time of every file under ``path``: changes when the input does."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    out = []
+    while files.hasNext():
+        f = files.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
 
 
 def cell_columns(df: DataFrame, carry: tuple[str, ...] = ()) -> list[str]:
