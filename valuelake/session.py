@@ -7,6 +7,7 @@ is shared storage on a cluster, so restarted executors and later runs see it.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,13 +60,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, stores and checkpoints.
 
     Read from ``spark.checkpoint.dir``. When a session names none, the job falls
-    back to a subfolder of the SQL warehouse, which is shared storage on a
-    cluster as well, and records it as the session's checkpoint folder.
+    back to a subfolder of the SQL warehouse and records it as the session's
+    checkpoint folder. On a cluster, a warehouse on the driver's own disk is an error:
+    executors would not see the files.
     """
     value = _configured_dir(spark)
     if value:
         return value.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    on_cluster = not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if on_cluster and re.match(r"file:|/", warehouse):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     value = f"{warehouse}/_valuelake_checkpoints"
     spark.conf.set(CHECKPOINT_CONF, value)
     try:
