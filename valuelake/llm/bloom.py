@@ -10,7 +10,7 @@ does more work.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +52,9 @@ def perhaps(spark: SparkSession, hashes: Column, bits: np.ndarray) -> Column:
     """Whether a 64-bit hash, which is not null, may have been put in."""
     sent = spark.sparkContext.broadcast(bits)
 
-    @F.pandas_udf("boolean")
-    def held(values: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(sent.value, values.to_numpy("int64")))
+    @F.arrow_udf("boolean")
+    def held(values: pa.Array) -> pa.Array:
+        return pa.array(may_hold(sent.value, np.asarray(values)))
 
     return held(hashes)
 

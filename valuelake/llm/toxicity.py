@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,15 +167,16 @@ def graded(spark: SparkSession, model: SeverityModel, text: str = "text") -> Col
     """``severity`` (the expected grade) and ``grade`` (the highest that is more likely than not)."""
     sent = spark.sparkContext.broadcast((model.weights, model.thresholds))
 
-    @F.pandas_udf("severity double, grade int")
-    def grade(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("severity double, grade int")
+    def grade(texts: pa.Array) -> pa.Array:
         weights, thresholds = sent.value
-        scores = []
-        for part in slices(pa.record_batch([pa.array(texts, pa.string())], ["text"])):
+        scores = [np.zeros(0)]
+        for part in slices(pa.record_batch([texts], ["text"])):
             rows, found = _distinct(split(part["text"], ALPHANUMERIC, lower=True), weights != 0)
             scores.append(np.bincount(rows, weights[found], part.num_rows))
-        chance = 1 / (1 + np.exp(thresholds - np.concatenate([np.zeros(0), *scores])[:, None]))
-        return pd.DataFrame({"severity": chance.sum(1), "grade": (chance >= 0.5).sum(1)})
+        chance = 1 / (1 + np.exp(thresholds - np.concatenate(scores)[:, None]))
+        severity, worse = pa.array(chance.sum(1)), pa.array((chance >= 0.5).sum(1), pa.int32())
+        return pa.StructArray.from_arrays([severity, worse], ["severity", "grade"])
 
     return grade(text)
 
