@@ -239,11 +239,11 @@ class Resolution:
     """Every intermediate of metric resolution, built lazily as one plan.
 
     Each step is built on first access, so asking for an early step (say the
-    exact matches) does not plan the later ones.
+    exact matches) does not plan the later ones. Without ``periods`` every date is kept.
     """
 
     def __init__(self, facts: DataFrame, rules: MetricRules | None = None,
-                 periods: int = 5, threshold: float = 0.60):
+                 periods: int | None = 5, threshold: float = 0.60):
         self.facts = facts
         self.rules = rules or MetricRules()
         self.periods = periods
@@ -286,11 +286,11 @@ class Resolution:
         return latest_periods(self.bounded, self.periods)
 
 
-def cap_candidates(matches: DataFrame, periods: int = 5, factor: int = 5) -> DataFrame:
+def cap_candidates(matches: DataFrame, periods: int | None = 5, factor: int = 5) -> DataFrame:
     """Newest ``factor * periods`` matched rows per company-metric, numbered ``rank``."""
     w = Window.partitionBy(*GROUP).orderBy(F.col("end_date").desc(), *_ties())
-    return (matches.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= F.lit(factor * periods)))
+    ranked = matches.withColumn("rank", F.row_number().over(w))
+    return ranked if periods is None else ranked.filter(F.col("rank") <= F.lit(factor * periods))
 
 
 def best_per_period(capped: DataFrame) -> DataFrame:
@@ -341,12 +341,11 @@ def lower_bound_drops(best: DataFrame, rules: MetricRules) -> DataFrame:
             .select("metric", F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped")))
 
 
-def latest_periods(bounded: DataFrame, periods: int = 5) -> DataFrame:
+def latest_periods(bounded: DataFrame, periods: int | None = 5) -> DataFrame:
     """Newest ``periods`` dates per company-metric, ``pos`` 1 = newest."""
     w = Window.partitionBy(*GROUP).orderBy(F.col("end_date").desc(), *_ties())
-    return (bounded.withColumn("pos", F.row_number().over(w))
-            .filter(F.col("pos") <= F.lit(periods))
-            .select(*schemas.SERIES.fieldNames()))
+    numbered = bounded.withColumn("pos", F.row_number().over(w)).select(*schemas.SERIES.fieldNames())
+    return numbered if periods is None else numbered.filter(F.col("pos") <= F.lit(periods))
 
 
 def metric_series(facts: DataFrame, rules: MetricRules | None = None,

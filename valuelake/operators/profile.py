@@ -10,6 +10,8 @@ not depend on partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +96,11 @@ def with_measures(inputs: DataFrame) -> DataFrame:
         capex_to_rev.alias("capex_to_rev"), model.alias("business_model"))
 
 
+def newest_revenue_date() -> Column:
+    """Date of the newest revenue of ``valuation_inputs`` rows; null if there is none."""
+    return F.try_element_at("rev", F.lit(1))["end_date"]
+
+
 def revenue_growth(measures: DataFrame) -> DataFrame:
     """Compound revenue growth over the newest periods, clamped to [-0.10, 0.60]."""
     return (measures.filter(F.col("n_rev") > 0)
@@ -151,12 +158,13 @@ def universe(companies: DataFrame, form: str = "10-K") -> DataFrame:
     return companies.select(pad_cik("cik").alias("cik"), F.lit(form).alias("form")).distinct()
 
 
-def company_profiles(measures: DataFrame, companies: DataFrame) -> DataFrame:
+def company_profiles(measures: DataFrame, companies: DataFrame, known: Sequence[str] = ()) -> DataFrame:
     """One profile per company of the universe with a status saying if it can be valued.
 
     Status, first that applies: insufficient_data (under two revenue periods or no
     operating cash flow), missing_capex, bad_revenue (growth has no real root, or a
-    paired revenue is zero), else ok. Measures are null unless ok.
+    paired revenue is zero), else ok. Measures are null unless ok; further columns of
+    ``companies`` and those named in ``known`` come as they are.
     """
     m = companies.join(measures, ["cik", "form"], "left")
     n_rev = F.coalesce(F.col("n_rev"), F.lit(0))
@@ -176,4 +184,5 @@ def company_profiles(measures: DataFrame, companies: DataFrame) -> DataFrame:
         "cik", "form", ok.alias("valid"), "status", only_ok("business_model"),
         F.when(ok, F.col("latest_revenue")).alias("last_revenue"),
         only_ok("cagr"), only_ok("avg_margin"), only_ok("latest_margin"),
-        only_ok("cash"), only_ok("debt"), only_ok("shares"), only_ok("capex_to_rev"))
+        only_ok("cash"), only_ok("debt"), only_ok("shares"), only_ok("capex_to_rev"),
+        *[c for c in companies.columns if c not in ("cik", "form")], *known)

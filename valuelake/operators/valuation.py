@@ -10,6 +10,8 @@ are reproducible to the last bit across partitionings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,13 +64,16 @@ def generate_scenarios(profiles: DataFrame) -> DataFrame:
             .select(*[c for c in ok.columns], "_s.*"))
 
 
-def projection(years: int = YEARS, last_revenue: str = "last_revenue") -> Column:
+def projection(years: int | Column = YEARS, last_revenue: str = "last_revenue") -> Column:
     """Yearly schedule (growth, margin, revenue, fcf, pv_fcf) for t = 1..years.
 
     Needs columns wacc, growth_start, margin_start, margin_end, terminal_growth.
+    ``years`` may be a column, so that rows differ in their horizon.
     """
-    if years < 1:
-        raise ValueError("years must be at least 1")
+    if isinstance(years, int):
+        if years < 1:
+            raise ValueError("years must be at least 1")
+        years = F.lit(years)
     gs, tg = F.col("growth_start"), F.col("terminal_growth")
     ms, me, w = F.col("margin_start"), F.col("margin_end"), F.col("wacc")
     init = F.struct(F.col(last_revenue).cast("double").alias("rev"),
@@ -84,10 +89,10 @@ def projection(years: int = YEARS, last_revenue: str = "last_revenue") -> Column
                        present_value(fcf, w, t).alias("pv_fcf"))
         return F.struct(rev.alias("rev"), F.concat(acc["rows"], F.array(row)).alias("rows"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(years)), init, step)["rows"]
+    return F.aggregate(F.sequence(F.lit(1), years), init, step)["rows"]
 
 
-def price_breakdown(scenarios: DataFrame, years: int = YEARS) -> DataFrame:
+def price_breakdown(scenarios: DataFrame, years: int | Column = YEARS) -> DataFrame:
     """Adds sum_pv_fcf, terminal_value, pv_terminal, enterprise_value, equity_value, price.
 
     ``scenarios`` needs last_revenue, cash, debt, shares and the scenario columns.
@@ -98,7 +103,7 @@ def price_breakdown(scenarios: DataFrame, years: int = YEARS) -> DataFrame:
     sum_pv = F.aggregate("_rows", F.lit(0.0), lambda acc, r: acc + r["pv_fcf"])
     last_fcf = F.try_element_at("_rows", F.lit(-1))["fcf"]
     tv = terminal_value(last_fcf, "wacc", "terminal_growth")
-    pv_tv = present_value(tv, "wacc", F.lit(years))
+    pv_tv = present_value(tv, "wacc", years if isinstance(years, Column) else F.lit(years))
     ev = sum_pv + pv_tv
     return (df.withColumn("sum_pv_fcf", sum_pv)
             .withColumn("terminal_value", tv)
@@ -126,11 +131,23 @@ def value_scenarios(profiles: DataFrame, grid: DataFrame, years: int = YEARS) ->
     return priced.select("cik", "form", "scenario", "price")
 
 
-def value_companies(profiles: DataFrame, years: int = YEARS) -> DataFrame:
+def horizon_sensitivity(profiles: DataFrame, grid: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Price every ok company under each scenario of ``grid`` for each number of projected years.
+
+    ``terminal_share`` is the part of the enterprise value that lies beyond the projection.
+    """
+    ok = profiles.filter(F.col("status") == "ok").crossJoin(grid.select("scenario", *SCENARIO_COLUMNS))
+    rows = ok.withColumn("years", F.explode(F.array(*[F.lit(n) for n in horizons])))
+    share = F.try_divide("pv_terminal", "enterprise_value").alias("terminal_share")
+    return price_breakdown(rows, F.col("years")).select("cik", "form", "scenario", "years", "price", share)
+
+
+def value_companies(profiles: DataFrame, years: int = YEARS, keep: Sequence[str] = ()) -> DataFrame:
     """Three generated scenario prices per ok company; one status row per other company.
 
     A single pass: ok rows explode into their three scenarios, other rows keep
     one row with null scenario columns (``explode_outer`` of a null array).
+    Columns of ``profiles`` that ``keep`` names come last.
     """
     ok = F.col("status") == "ok"
     rows = (profiles.select("*", F.explode_outer(F.when(ok, scenario_array())).alias("_s"))
@@ -138,7 +155,7 @@ def value_companies(profiles: DataFrame, years: int = YEARS) -> DataFrame:
     priced = price_breakdown(rows, years)
     return priced.select(
         "cik", "form", "status", F.when(ok, F.col("business_model")).alias("business_model"),
-        "scenario", *SCENARIO_COLUMNS, F.when(ok, F.col("price")).alias("price"))
+        "scenario", *SCENARIO_COLUMNS, F.when(ok, F.col("price")).alias("price"), *keep)
 
 
 def price_spread(profiles: DataFrame, years: int = YEARS) -> DataFrame:

@@ -7,12 +7,15 @@ files land.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuelake import rules as R
 from valuelake.operators import labels as lb
 from valuelake.operators import matching as mt
+from valuelake.operators import trends as tr
 from valuelake.plans.fundamentals import build_facts
 from valuelake.session import run_dir
 from valuelake.sources.fact_store import FactStore
@@ -77,6 +80,13 @@ def quarterly_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution(spark, data_dir, form="10-Q").series
 
 
+def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main flows over the twelve months up to every annual and quarterly period end."""
+    rules = rules_for(tr.FLOWS)
+    return tr.trailing_twelve_months(resolution(spark, data_dir, rules=rules).series,
+                                     resolution(spark, data_dir, 8, rules, form="10-Q").series)
+
+
 CUSTOM_REQUESTS = [
     R.MetricRequest("gross_profit", aliases=["Gross profit", "Gross margin"], statement_type=""),
     R.MetricRequest("research_and_development"),
@@ -240,3 +250,27 @@ def metric_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("match_kind") == "fuzzy").alias("n_fuzzy"),
         F.count_if(F.col("match_kind") == "none").alias("n_none"),
         F.avg("n_periods").alias("avg_periods"))
+
+
+def match_threshold_report(spark: SparkSession, data_dir: str,
+                           thresholds: tuple[float, ...] = (0.5, 0.6, 0.7, 0.8, 0.9),
+                           usual: float = 0.6) -> DataFrame:
+    """Per metric and fuzzy-match threshold: how companies resolve, and whose newest value changes.
+
+    Values are compared with those at the ``usual`` threshold, one of ``thresholds``.
+    """
+    runs = {t: resolution(spark, data_dir, threshold=t) for t in thresholds}
+    newest = reduce(DataFrame.unionByName, [
+        run.series.filter(F.col("pos") == 1).select(*mt.GROUP, "value", "match_kind", F.lit(t).alias("threshold"))
+        for t, run in runs.items()])
+    facts, metrics = runs[usual].facts, runs[usual].rules.metrics
+    grid = company_metric_grid(mt.companies_of(facts), metrics).withColumn(
+        "threshold", F.explode(F.array(*map(F.lit, thresholds))))
+    rows = (grid.join(newest, [*mt.GROUP, "threshold"], "left")
+            .withColumn("value", F.coalesce("value", F.lit(0.0))))
+    at_usual = F.max(F.when(F.col("threshold") == usual, F.col("value"))).over(Window.partitionBy(*mt.GROUP))
+    return rows.withColumn("_usual", at_usual).groupBy("metric", "threshold").agg(
+        F.count_if(F.col("match_kind") == "exact").alias("n_exact"),
+        F.count_if(F.col("match_kind") == "fuzzy").alias("n_fuzzy"),
+        F.count_if(F.col("match_kind").isNull()).alias("n_none"),
+        F.count_if(F.col("value") != F.col("_usual")).alias("n_changed"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from valuelake import schemas
 from valuelake.functions import clean_ticker, pad_cik
 from valuelake.operators import articles as ar
+from valuelake.operators import attention as at
 from valuelake.operators import news as nw
 from valuelake.operators import posts as ps
 from valuelake.operators import sentiment as st
@@ -136,6 +137,12 @@ def weekly_post_attention(spark: SparkSession, data_dir: str) -> DataFrame:
                                tracked_tickers(spark, data_dir))
 
 
+def unusual_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's news and posts on a tracked ticker, rated against the four weeks before."""
+    feeds = [read_table(spark, data_dir, name) for name in ("news_items", "headlines", "forum_posts")]
+    return at.unusual_attention(at.daily_attention(*feeds, tracked_tickers(spark, data_dir)))
+
+
 def scored_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected headlines (titles of tracked tickers' news) and last week's matched posts."""
     heads = (tracked_news(spark, data_dir)

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuelake.operators import history as hs
+from valuelake.operators import matching as mt
 from valuelake.operators import profile as pf
+from valuelake.operators import simulation as sm
 from valuelake.operators import valuation as va
 from valuelake.plans.metrics import resolution, rules_for
 from valuelake.sources.tables import read_table
@@ -83,6 +86,41 @@ def value_custom_scenarios(spark: SparkSession, data_dir: str, years: int = va.Y
     return va.value_scenarios(company_profiles(spark, data_dir, store_root), grid, years)
 
 
+def horizon_sensitivity(spark: SparkSession, data_dir: str,
+                        horizons: tuple[int, ...] = (5, 10, 15, 20)) -> DataFrame:
+    """Prices under each scenario of the grid for several horizons, and the terminal value's share."""
+    grid = read_table(spark, data_dir, "scenario_grid")
+    return va.horizon_sensitivity(company_profiles(spark, data_dir), grid, horizons)
+
+
+def simulate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range of each valid company's price when all assumptions vary between the scenarios."""
+    return sm.simulate_prices(company_profiles(spark, data_dir))
+
+
+def _profiles_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per annual filing, from what was known when it was filed."""
+    filings = hs.annual_filings(read_table(spark, data_dir, "filings"))
+    facts = hs.facts_as_known(read_table(spark, data_dir, "statement_lines"), filings)
+    series = mt.Resolution(facts, rules_for(PROFILE_METRICS)).series
+    known = pf.with_measures(pf.valuation_inputs(series)).withColumn("revenue_date", pf.newest_revenue_date())
+    views = filings.select(F.col("accession").alias("cik"), "form", F.col("cik").alias("company"), "filed")
+    return pf.company_profiles(known, views, ["latest_revenue", "revenue_date"])
+
+
+def valuation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenario prices of every company as of each of its annual filings."""
+    kept = ["company", "filed", "latest_revenue", "revenue_date"]
+    return va.value_companies(_profiles_as_known(spark, data_dir), keep=kept).select(
+        F.col("company").alias("cik"), F.col("cik").alias("accession"), "filed", "status", "business_model",
+        F.col("latest_revenue").alias("last_revenue"), "revenue_date", "scenario", "price")
+
+
+def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each scenario's projected revenue missed what companies later reported."""
+    return hs.error_summary(hs.projection_errors(_profiles_as_known(spark, data_dir)))
+
+
 def cash_flow_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-year projected revenue, margin and discounted cash flow per generated scenario."""
     sc = va.generate_scenarios(company_profiles(spark, data_dir))
