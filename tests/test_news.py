@@ -6,6 +6,7 @@ import datetime as dt
 import re
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from valuelake import schemas
 from valuelake.operators import articles as ar
 from valuelake.operators import news as nw
 from valuelake.operators.ranking import rank_within
-from valuelake.plans import news, valuation
+from valuelake.operators.sentiment import score_texts
+from valuelake.plans import brief, news, valuation
 
 # Made-up HTML fragments for the parser cases below.
 CASES = [
@@ -181,20 +183,56 @@ def test_peer_percentiles_within_rank_error(spark):
             assert vals[lo - 1] <= v <= vals[hi - 1]
 
 
-def _brute_sentiment(text):
-    from valuelake.operators.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS
-    words = regex.split(r"[^\p{L}\p{Nd}']+", (text or "").lower())
-    pos = sum(w in POSITIVE_WORDS for w in words)
-    neg = sum(w in NEGATIVE_WORDS for w in words)
-    return pos, neg, ((pos - neg) / (pos + neg) if pos + neg else 0.0)
+def _brute_sentiment(text, lexicon):
+    values, reach = [], 0
+    for word in regex.split(r"[^\p{L}\p{Nd}']+", (text or "").lower().replace("\u2019", "'")):
+        valence, negates = lexicon.get(word, (0, False))
+        values.append(valence * (-0.74 if reach > 0 else 1))
+        reach = 3 if negates else reach - 1
+    total = sum(values)
+    return sum(v > 0 for v in values), sum(v < 0 for v in values), pytest.approx(total / (total**2 + 15) ** 0.5)
 
 
 def test_sentiment_matches_word_counts(spark):
     d = data_dir("sf0.01")
+    lexicon = {r["word"]: (r["valence"], r["negates"])
+               for r in pq.read_table(f"{d}/sentiment_lexicon.parquet").to_pylist()}
     items = news.scored_items(spark, d).collect()
     assert {r.source for r in items} == {"news", "post"}
     for r in items:
-        assert (r.positive, r.negative, r.sentiment) == _brute_sentiment(r.text)
+        assert (r.positive, r.negative, r.compound) == _brute_sentiment(r.text, lexicon)
+
+
+def test_negated_words_turn(spark):
+    lexicon = spark.createDataFrame([("good", 3, False), ("bad", -3, False), ("don't", 0, True)],
+                                    "word string, valence long, negates boolean")
+    texts = ["Good!", "I don\u2019t call it good", "Don't, I really say, good", "bad good", "", None]
+    rows = score_texts(spark.createDataFrame([(t,) for t in texts], "text string"), F.col("text"), lexicon).collect()
+    assert [(r.positive, r.negative, r.label) for r in rows] == [
+        (1, 0, "positive"), (0, 1, "negative"), (1, 0, "positive"), (1, 1, "neutral"), (0, 0, "neutral"), (0, 0, "neutral")]
+
+
+def test_company_brief(spark):
+    """Counts and tops equal those taken from the news and post jobs' own rows."""
+    d = data_dir("sf0.01")
+    rows = {r.cik: r for r in brief.company_brief(spark, d).collect()}
+    profiles = {r.cik: r.status for r in valuation.company_profiles(spark, d).collect()}
+    assert {cik: r.status for cik, r in rows.items()} == profiles
+    prices = {r.cik: (r.pessimistic, r.average, r.optimistic) for r in valuation.scenario_price_spread(spark, d).collect()}
+    scored = news.headline_sentiment(spark, d).collect()
+    heads = news.collect_news(spark, d).collect()
+    posts = news.ranked_posts(spark, d).collect()
+    assert any(r.n_news for r in rows.values()) and any(r.n_posts for r in rows.values())
+    for cik, r in rows.items():
+        assert (r.pessimistic, r.average, r.optimistic) == prices.get(cik, (None,) * 3)
+        for source, n, mean in (("news", r.n_news, r.news_sentiment), ("post", r.n_posts, r.post_sentiment)):
+            own = [s for s in scored if s.ticker in r.tickers and s.source == source]
+            assert n == len({s.item_id for s in own})
+            assert mean == (pytest.approx(sum(s.compound for s in own) / len(own)) if own else None)
+        own = sorted((-h.providerPublishTime.toordinal(), h.title) for h in heads if h.ticker in r.tickers)
+        assert r.latest_headline == (own[0][1] if own else None)
+        own = sorted((-p.upvotes, p.title) for p in posts if p.ticker in r.tickers)
+        assert r.top_post == (own[0][1] if own else None)
 
 
 def _random_tree(rnd, depth=0):

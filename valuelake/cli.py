@@ -16,9 +16,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from valuelake.plans import fundamentals, incremental, metrics, news, valuation
+from valuelake.plans import brief, fundamentals, incremental, metrics, news, valuation
 
-MODULES = [fundamentals, metrics, valuation, news, incremental]
+MODULES = [fundamentals, metrics, valuation, news, incremental, brief]
 
 
 def jobs() -> dict[str, Callable]:

@@ -154,13 +154,13 @@ def scored_items(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.concat_ws(" ", "title", "selftext").alias("text"))
              .withColumn("source", F.lit("post")))
     items = heads.unionByName(posts)
-    return st.score_texts(items, F.col("text"))
+    return st.score_texts(items, F.col("text"), read_table(spark, data_dir, "sentiment_lexicon"))
 
 
 def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon sentiment of every collected headline and matched post, per ticker."""
     return scored_items(spark, data_dir).select(
-        "ticker", "source", "item_id", "positive", "negative", "sentiment", "label")
+        "ticker", "source", "item_id", "positive", "negative", "compound", "label")
 
 
 def ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

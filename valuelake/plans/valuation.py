@@ -29,6 +29,7 @@ def valuation_series(spark: SparkSession, data_dir: str, store_root: str | None
 
 
 def measures(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Growth, margins and capital intensity of every company, with the series beneath them."""
     return pf.with_measures(pf.valuation_inputs(valuation_series(spark, data_dir, store_root)))
 
 

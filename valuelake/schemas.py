@@ -58,6 +58,8 @@ SCENARIO_GRID = struct(
     ("margin_end", D), ("terminal_growth", D),
 )
 
+SENTIMENT_LEXICON = struct(("word", S), ("valence", L), ("negates", B))
+
 INPUTS = {
     "companies": COMPANIES,
     "filings": FILINGS,
@@ -66,6 +68,7 @@ INPUTS = {
     "forum_posts": FORUM_POSTS,
     "article_pages": ARTICLE_PAGES,
     "scenario_grid": SCENARIO_GRID,
+    "sentiment_lexicon": SENTIMENT_LEXICON,
 }
 
 # ---- tables this library produces ---------------------------------------
