@@ -119,7 +119,8 @@ class KeyedLog:
         """Write a snapshot if at least ``every`` batches were appended since the last one."""
         if len(self._batches(self._snapshot())) < every:
             return
-        snapshot = self.resolved().sortWithinPartitions(*self.key)
+        # Each file holds a range of keys, so readers of few keys skip the others.
+        snapshot = self.resolved().repartitionByRange(*self.key).sortWithinPartitions(*self.key)
         self._write(snapshot, self._path("base", "v", self._next_seq()))
 
 

@@ -2,8 +2,8 @@
 
 Spark cannot safely overwrite a folder it is reading, so every merge writes a new
 version folder ``v=000001, v=000002, ...`` next to the old ones. Each version is
-partitioned by form (a filter on form prunes whole folders) and sorted by
-company within its files (row-group statistics let a filter on cik skip data);
+partitioned by form (a filter on form prunes whole folders), and each of its files
+holds a sorted range of companies (statistics let a filter on cik skip files);
 partitioning by company would make many tiny files. A version counts
 only once its ``_SUCCESS`` marker exists (written by Spark's output committer at
 job commit), so a job that dies half-way leaves the previous version in force.
@@ -127,7 +127,9 @@ class FactStore:
         merged = self.merge(batch)
         # A write that died keeps its number, so the next one goes beyond it.
         target = self.version_path(max([0, *written_versions(self.spark, self.root)]) + 1)
-        (merged.sortWithinPartitions("cik", "statement_type", "concept_id", "end_date")
+        # Each file holds a range of companies, so a filter on cik skips the others.
+        (merged.repartitionByRange("form", "cik", "statement_type", "concept_id")
+         .sortWithinPartitions("form", "cik", "statement_type", "concept_id", "end_date")
          .write.mode("errorifexists").partitionBy("form").parquet(target))
         return self.read()
 
