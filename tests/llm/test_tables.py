@@ -91,6 +91,15 @@ def test_packed_sequences_hold_the_documents(spark):
     assert sum(map(len, made.values())) / 256 > 0.98 * len(made)
 
 
+# Made-up texts that are hard to split into tokens.
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b"])
+def test_token_ids_of_hard_texts(spark, text):
+    docs = spark.createDataFrame([(1, "x")], DOCS).withColumn("text", F.lit(text))
+    pieces = packing.token_pieces(docs, tokenizer_path(), with_ids=True).orderBy("start").collect()
+    want = Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
+    assert [i for piece in pieces for i in piece["ids"]] == [*want, packing.END_ID]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 5, 23, 1000])
 def test_shards(spark, n):
     rows = [(i % 700 if i % 50 else None, "é" * (i % 7) if i % 11 else None) for i in range(n)]

@@ -22,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from valuelake.llm.numbering import row_numbers
 from valuelake.llm.staging import staged
@@ -53,6 +54,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
 
 
+class Encoder:
+    """Token ids of texts, as the tokenizers library gives them for the ``tokenizer.json`` in ``file``.
+
+    tiktoken is several times as fast, but its pattern search gives up on about a million
+    white-space characters in a row. The tokenizers library reads such texts itself.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], file: str):
+        self._fast = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._file = file
+        self._slow: Tokenizer | None = None
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self._fast.encode_to_numpy(text)
+        except ValueError:
+            self._slow = self._slow or Tokenizer.from_str(self._file)
+            return np.array(self._slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Pieces of documents: doc_id, piece, start, length, ids_crc32 and, if wanted, ``ids``.
 
@@ -60,15 +81,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
     longer than ``capacity``, the first piece takes what the full ones leave.
     ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json`` that the driver reads.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer))
+    with open(tokenizer, encoding="utf-8") as f:
+        vocabulary = docs.sparkSession.sparkContext.broadcast((read_ranks(tokenizer), f.read()))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = Encoder(*vocabulary.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(bpe.encode_to_numpy(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
+                ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
