@@ -92,7 +92,15 @@ def test_packed_sequences_hold_the_documents(spark):
 
 
 # Made-up texts that are hard to split into tokens.
-@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        " " * 2_000_000,
+        "a" + "\n" * 2_000_000 + "b",
+        "<|endoftext|>",
+        "one  <|endoftext|> two\n\n<|endoftext|><|endoftext|>\n <|endoftext| >",
+    ],
+)
 def test_token_ids_of_hard_texts(spark, text):
     docs = spark.createDataFrame([(1, "x")], DOCS).withColumn("text", F.lit(text))
     pieces = packing.token_pieces(docs, tokenizer_path(), with_ids=True).orderBy("start").collect()

@@ -39,19 +39,20 @@ BUCKETS = 256
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Byte strings and ids of a byte-level BPE vocabulary file (``tokenizer.json``).
+def read_ranks(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the byte strings and of the added tokens in a byte-level BPE vocabulary file (``tokenizer.json``).
 
     The file writes printable Latin-1 bytes as themselves and the others, in order, as the
-    characters from U+0100. Special tokens are left out: in a text they are plain text.
+    characters from U+0100. Added tokens, such as ``<|endoftext|>``, are written as they are.
     """
     with open(path, encoding="utf-8") as f:
         content = json.load(f)
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    special = {token["content"] for token in content["added_tokens"]}
-    return {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
+    vocab = content["model"]["vocab"]
+    return {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in added}, added
 
 
 class Encoder:
@@ -61,14 +62,14 @@ class Encoder:
     white-space characters in a row. The tokenizers library reads such texts itself.
     """
 
-    def __init__(self, ranks: dict[bytes, int], file: str):
-        self._fast = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int], file: str):
+        self._fast = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
         self._file = file
         self._slow: Tokenizer | None = None
 
     def encode(self, text: str) -> np.ndarray:
         try:
-            return self._fast.encode_to_numpy(text)
+            return self._fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
             self._slow = self._slow or Tokenizer.from_str(self._file)
             return np.array(self._slow.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -82,7 +83,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
     ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json`` that the driver reads.
     """
     with open(tokenizer, encoding="utf-8") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast((read_ranks(tokenizer), f.read()))
+        vocabulary = docs.sparkSession.sparkContext.broadcast((*read_ranks(tokenizer), f.read()))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
