@@ -8,6 +8,7 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuelake.llm import bloom, decontamination, exact, near, packing, toxicity
 from valuelake.llm.jobs import tokenizer_path
@@ -26,12 +27,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the largest id."""
-    return _without(docs, exact.deduplicate_table(docs), "not kept")
+    """Of documents with equal texts, keep one with the largest id."""
+    verdicts = staged(exact.deduplicate_table(docs).where("group_size > 1"), "copies")
+    left = _without(docs, verdicts, "not kept")
+    # The largest id can stand on several rows: a document was delivered twice, or none has an id.
+    kept = verdicts.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
+    repeated = bloom.build(kept.select(F.xxhash64("doc_id").alias("hash")), "hash")
+    perhaps = bloom.perhaps(spark, F.xxhash64("doc_id"), repeated)
+    one = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("one")
+    digest = F.sha2(exact.normalized(F.col("text")), 256).alias("digest")
+    return left.where(~perhaps).unionByName(left.where(perhaps).groupBy("doc_id", digest).agg(one).select("one.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
+    """Of each group of near-duplicates, keep one document with the smallest id."""
     return _without(docs, near.near_duplicates(docs), "not kept")
 
 

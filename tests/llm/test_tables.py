@@ -180,3 +180,21 @@ def test_pipeline(spark):
         docs, left = kept, ids
     packed = corpus_pipeline.run(spark, folder)
     assert {row["doc_id"] for row in packed.collect()} == left
+
+
+def test_one_copy_stays_of_repeated_rows(spark):
+    near = " ".join(map(str, range(100)))
+    # Made-up deliveries: the same id twice, no ids at all, and near copies of both kinds.
+    rows = [(1, "Top"), (1, "top"), (1, "top"), (2, "TOP"), (2, "TOP"), (3, "other"), (3, "other"), (None, "none"),
+            (None, "None"), (None, "none"), (None, "alone"), (4, None), (4, ""), (5, near), (5, near + " x"),
+            (None, "a " + near[::-1]), (None, "b " + near[::-1]), (6, "single")]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("source", F.lit("s"))
+    once = corpus_pipeline.staged(corpus_pipeline.drop_copies(spark, docs, ""), "test")
+    assert once.columns == docs.columns
+    found = sorted(((row["doc_id"] or 0, (row["text"] or "").lower()) for row in once.collect()))
+    want = {(2, "top"), *((i or 0, (t or "").lower()) for i, t in rows if i != 1 and i != 2)}
+    assert found == sorted(want)
+    left = [(row["doc_id"] or 0, (row["text"] or "").lower()) for row in corpus_pipeline.drop_near_copies(spark, once, "").collect()]
+    assert len(left) == len(found) - 2
+    assert sum(i == 5 for i, _ in left) == 1
+    assert sum(len(text) > 20 for _, text in left) == 2

@@ -209,16 +209,18 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     Words are runs of anything but ASCII white space, with A-Z in lower case. Documents are
     linked from a Jaccard similarity of 0.8 on; ``component_id`` is the smallest doc_id that
     can be reached over links, and that document is kept. A text without words is linked
-    with nothing. Rows without a doc_id take part; they are kept only in a component that
-    has no ids, so copies of a row without one are all kept. Other columns are ignored.
+    with nothing. Rows without a doc_id take part; one is kept only in a component that has
+    no ids. Of different texts with the same doc_id one is kept, but rows that agree in
+    both are kept or dropped together. Other columns are ignored.
     """
     read = staged(_signatures(docs, shingle), "signatures")
     # Documents with equal sets are one node from here on.
     first = F.min(F.struct("doc_id", "text_key", "n_shingles", "orders", "bits")).alias("first")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("smallest")
     classes = staged(
         read.where("n_shingles > 0")
         .groupBy("set_key")
-        .agg(first, F.min("doc_id").alias("smallest"))
+        .agg(first, smallest)
         .select("set_key", "smallest", "first.*", F.monotonically_increasing_id().alias("node")),
         "shingle-sets",
     )
@@ -229,9 +231,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
         )
     )
     rooted = classes.join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    found = rooted.select("set_key", "root").join(smallest, "root").select("set_key", "component_id")
-    component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    stays = rooted.groupBy("root").agg(F.min("smallest").alias("stays"))
+    found = rooted.select("set_key", "root").join(stays, "root").select("set_key", "stays")
+    linked = F.col("n_shingles") > 0
+    component_id = F.when(linked, F.col("stays.doc_id")).otherwise(F.col("doc_id"))
+    same_text = ~linked | (F.col("text_key") == F.col("stays.text_key"))
     return (
         read.select("doc_id", "n_shingles", "set_key", "text_key")
         .join(found, "set_key", "left")
@@ -239,7 +243,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
             "doc_id",
             "n_shingles",
             component_id.alias("component_id"),
-            F.col("doc_id").eqNullSafe(component_id).alias("kept"),
+            (F.col("doc_id").eqNullSafe(component_id) & same_text).alias("kept"),
             "text_key",
         )
     )
