@@ -83,6 +83,21 @@ def test_near_copies_in_parts(spark, docs, monkeypatch):
     assert by_id(found, ["n_shingles", "component_id", "kept"]) == plain.near_copies(docs, 2)
 
 
+def test_near_copies_apart_in_a_dense_region(spark):
+    # Made-up signatures: in each order one half of 600 documents shares its first values with
+    # the two that are alike, and lies between them.
+    pick = np.random.default_rng(5)
+    orders = pick.integers(1, 2**16 - 1, (602, near.ORDERS, near.DEPTH)).astype(">u2")
+    bits = pick.integers(0, 256, (602, near.BITS // 8), np.uint8)
+    orders[pick.random((602, near.ORDERS)) < 0.5, : near.SHARED] = 7
+    orders[:2, :, : near.SHARED] = 7
+    orders[0, :, near.SHARED :], orders[1, :, near.SHARED :] = 0, 2**16 - 1
+    bits[1] = bits[0]
+    rows = [(i, o.tobytes(), b.tobytes()) for i, (o, b) in enumerate(zip(orders, bits, strict=True))]
+    found = near._groups(spark.createDataFrame(rows, "node long, orders binary, bits binary"))
+    assert [tuple(row) for row in found.where("node = 1").select("node", "root").collect()] == [(1, 0)]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -4,8 +4,9 @@ A document's set holds its distinct runs of a few words. Its signature holds the
 the set under many hash functions; two sets agree in each value with a chance equal to
 their Jaccard similarity. The signatures are sorted in several orders, each by other values.
 In a sorted order, the neighbours of a document are those with the longest common prefix.
-A document is compared with its neighbours as long as they share three values: in a sparse
-region these are all such documents, in a dense one those that share the most.
+A document is compared with its neighbours as long as they share three values. In a sparse
+region these are all such documents. A dense region, where many documents share passages, is
+sorted again by the values of other orders, until only few documents share all of them.
 
 What looks alike there, by a generous estimate, forms groups. Similarity is then measured
 on full sets, for all pairs of a group, by tasks that each hold a bounded part of it. Only
@@ -43,6 +44,10 @@ SHARED = 3
 #: Neighbours on either side that a document is compared with in each order.
 NEIGHBOURS = 32
 
+#: Further orders by which a region is sorted again where more documents share the values.
+#: Two sets at the limit share the values of one of four with a chance of 0.94.
+FURTHER = 4
+
 #: One bit of each of so many values estimates similarity, with a deviation of 0.04.
 BITS = 256
 
@@ -100,33 +105,39 @@ def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def _neighbour_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare rows, sorted by order and signature, with those before them; yield (node, root)."""
+    """Compare rows, sorted by region and signature, with those before them.
+
+    Yields (node, root) for links, and ``crowded`` for regions with more rows than are
+    compared. In a ``last`` region all rows are linked.
+    """
     tail = None
     for batch in batches:
         rows = batch if tail is None else pa.Table.from_batches([tail, batch]).combine_chunks().to_batches()[0]
         n = rows.num_rows
         tail = rows.slice(max(0, n - NEIGHBOURS))
-        order = np.asarray(rows["order"])
-        prefix = np.frombuffer(b"".join(rows["values"].to_pylist()), ">u2").reshape(n, DEPTH)[:, :SHARED]
+        region, last = np.asarray(rows["region"]), rows["last"].to_numpy(zero_copy_only=False)
         bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(n, BITS // 64)
         later, earlier = [], []
         near = np.arange(n)
         for distance in range(1, NEIGHBOURS + 1):
             near = near[near >= distance]
-            other = near - distance
-            same = (order[near] == order[other]) & (prefix[near] == prefix[other]).all(1)
-            near, other = near[same], other[same]
+            near = near[region[near] == region[near - distance]]
             if not len(near):
                 break
+            other = near - distance
             differ = np.bitwise_count(bits[near] ^ bits[other]).sum(1)
-            alike = differ <= (1 - ALIKE) / 2 * BITS
+            alike = (differ <= (1 - ALIKE) / 2 * BITS) | last[near]
             later.append(near[alike])
             earlier.append(other[alike])
         if later:
             roots = local_roots(n, np.concatenate(later), np.concatenate(earlier))
             moved = np.flatnonzero(roots != np.arange(n))
             nodes = np.asarray(rows["node"])
-            yield pa.record_batch([pa.array(nodes[moved]), pa.array(nodes[roots[moved]])], ["node", "root"])
+            crowded = np.unique(region[near[~last[near]]])
+            links = [pa.array(nodes[moved]), pa.array(nodes[roots[moved]]), pa.nulls(len(moved), pa.int64())]
+            yield pa.record_batch(links, ["node", "root", "crowded"])
+            none = pa.nulls(len(crowded), pa.int64())
+            yield pa.record_batch([none, none, pa.array(crowded)], ["node", "root", "crowded"])
 
 
 def similar(a: list[np.ndarray], b: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -169,16 +180,58 @@ def _confirmed_links(table: pa.Table, shingle: int) -> pa.Table:
     return pa.table({"node": nodes[moved], "root": nodes[roots[moved]]})
 
 
+def _regions(rows: DataFrame, steps: list[int]) -> DataFrame:
+    """Put each row into a region for each of the orders that are so many ``steps`` on."""
+    step = F.explode(F.array(*map(F.lit, steps))).alias("step")
+    start = F.col("order") % ORDERS * (2 * DEPTH) + 1
+    return (
+        rows.select("node", "orders", "bits", "region", "order", "first", step)
+        .withColumn("order", F.col("order") + F.col("step"))
+        .withColumn("first", F.coalesce("first", "order"))
+        .withColumn("values", F.col("orders").substr(start, F.lit(2 * DEPTH)))
+        .withColumn("region", F.xxhash64("region", "order", F.substring("values", 1, 2 * SHARED)))
+        .withColumn("last", F.col("order") - F.col("first") + FURTHER >= ORDERS)
+    )
+
+
+def _mixed(rows: DataFrame, crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of those ``crowded`` regions that hold documents of several groups."""
+    inside = bloom.screened(rows, F.col("region"), bloom.build(crowded, "crowded"))
+    root = F.coalesce("root", "node")
+    several = (
+        inside.select("node", "region")
+        .join(groups, "node", "left")
+        .groupBy("region")
+        .agg(F.min(root).alias("low"), F.max(root).alias("high"))
+        .where("low < high")
+    )
+    return bloom.screened(inside, F.col("region"), bloom.build(several, "region"))
+
+
 def _groups(classes: DataFrame) -> DataFrame:
     """(node, root) for documents that the forest finds alike; groups may hold documents that are not."""
-    keys = F.array(*(F.substring("orders", i * 2 * DEPTH + 1, 2 * DEPTH) for i in range(ORDERS)))
-    rows = classes.select("node", "bits", F.posexplode(keys).alias("order", "values"))
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return connected(
-        rows.repartitionByRange(parts, "order", "values")
-        .sortWithinPartitions("order", "values", "bits")
-        .mapInArrow(_neighbour_links, "node long, root long")
-    )
+    parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    none = F.lit(None).cast("int")
+    rows = classes.select("node", "orders", "bits", F.lit(0).alias("region"), F.lit(0).alias("order"), none.alias("first"))
+    rows, links = _regions(rows, list(range(ORDERS))), None
+    while True:
+        found = staged(
+            rows.select("node", "bits", "region", "values", "last")
+            .repartitionByRange(parts, "region", "values")
+            .sortWithinPartitions("region", "values", "bits")
+            .mapInArrow(_neighbour_links, "node long, root long, crowded long"),
+            "neighbours",
+        )
+        new = found.where("node IS NOT NULL").select("node", "root")
+        links = new if links is None else links.unionByName(new)
+        groups = connected(links)
+        crowded = found.where("crowded IS NOT NULL")
+        if crowded.isEmpty():
+            return groups
+        dense = staged(_mixed(rows.where("NOT last"), crowded, groups), "dense-regions")
+        if dense.isEmpty():
+            return groups
+        rows, links = _regions(dense, list(range(1, FURTHER + 1))), groups
 
 
 def _texts_by_task(docs: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
