@@ -23,26 +23,41 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _followed(hung: DataFrame) -> DataFrame:
+    """(node, low) with ``low`` followed to the end of its chain.
+
+    Only the distinct ends are looked up, so a node that very many hang on is one row there.
+    """
+    ends = staged(hung.select("low").distinct().join(hung.selectExpr("node AS low", "low AS next"), "low"), "ends")
+    if ends.isEmpty():
+        return hung
+    further = _followed(ends.selectExpr("low AS node", "next AS low")).selectExpr("node AS low", "low AS next")
+    return staged(hung.join(further, "low", "left").select("node", F.coalesce("next", "low").alias("low")), "hung")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(node, root) for every node that is not the smallest of its component.
 
-    ``edges`` has two columns of numbers. A pass moves every edge down twice: a node's
-    larger neighbours are hung on its smallest neighbour, then its smaller ones are. In
-    the end each component is a star around its root. The number of passes grows with the
-    logarithm of the longest path; each writes its edges, so lineage stays short.
+    ``edges`` has two columns of numbers. In each pass, every node hangs on its smallest
+    neighbour if that is smaller, and edges then join the ends of these chains. Edges inside
+    a finished component vanish. Each pass leaves half of the nodes at most.
     """
     a, b = edges.columns
-    ordered = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
-    stars, before = staged(ordered.distinct(), "edges"), None
+    left = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).where("node > low").distinct()
+    left, roots = staged(left, "edges"), None
     while True:
-        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first()
-        if state == before or not state[0]:
-            return stars.withColumnRenamed("low", "root")
-        before = state
-        below = stars.groupBy(F.col("node").alias("low")).agg(F.min("low").alias("lowest"))
-        hung = stars.join(below, "low", "left").select("node", F.coalesce("lowest", "low").alias("low")).distinct()
-        lowest = hung.groupBy("node").agg(F.min("low").alias("lowest"))
-        moved = hung.join(lowest, "node").select(F.col("low").alias("node"), F.col("lowest").alias("low"))
-        stars = staged(
-            moved.where("node > low").unionByName(lowest.withColumnRenamed("lowest", "low")).distinct(), "edges"
-        )
+        hung = _followed(staged(left.groupBy("node").agg(F.min("low").alias("low")), "hung"))
+        if roots is None:
+            roots = hung
+        else:
+            # Nodes hang on ends of the pass before, which hang on these now.
+            moved = roots.join(hung.selectExpr("node AS low", "low AS next"), "low", "left")
+            roots = moved.select("node", F.coalesce("next", "low").alias("low")).unionByName(hung)
+            roots = staged(roots, "roots")
+        for column in ("node", "low"):
+            ends = hung.selectExpr(f"node AS {column}", "low AS next")
+            left = left.join(ends, column, "left").withColumn(column, F.coalesce("next", column)).drop("next")
+        left = left.select(F.greatest("node", "low").alias("node"), F.least("node", "low").alias("low"))
+        left = staged(left.where("node > low").distinct(), "edges")
+        if left.isEmpty():
+            return roots.withColumnRenamed("low", "root")
