@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from hashlib import sha256
+from math import floor, isfinite
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -94,3 +95,44 @@ def judged(url, rules):
         if (host == parent or host.endswith("." + parent)) and path.startswith(slash + prefix):
             fits.append((len(rule), rule, verdict))
     return (host, path, *(max(fits)[1:] if fits else (None, "allow")))
+
+
+def vector_codes(rows, parts=8, entries=16, rounds=6):
+    """(vec_id -> code, error) and the final codebooks; ``rows`` are (vec_id, vector)."""
+    kept = sorted((i, [floor(4096 * x) for x in v]) for i, v in rows if v and all(x is not None and isfinite(x) for x in v))
+    width = len(kept[0][1]) // parts
+    cut = {i: [v[p * width : (p + 1) * width] for p in range(parts)] for i, v in kept}
+    books = [[cut[i][p] for i, _ in kept[:entries]] for p in range(parts)]
+
+    def nearest(part, book):
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry, strict=True)), e) for e, entry in enumerate(book))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            members = defaultdict(list)
+            for own in cut.values():
+                members[nearest(own[p], book)[1]].append(own[p])
+            books[p] = [
+                [sum(column) // len(members[e]) for column in zip(*members[e], strict=True)] if e in members else entry
+                for e, entry in enumerate(book)
+            ]
+    found = {i: [nearest(part, book) for part, book in zip(own, books, strict=True)] for i, own in cut.items()}
+    return {i: (bytes(e for _, e in own), sum(d for d, _ in own)) for i, own in found.items()}, books
+
+
+def word_runs(words):
+    """(start, length, period) of all runs, and the words that they leave."""
+    found, gone = set(), set()
+    for q in range(1, len(words) // 4 + 1):
+        i = 0
+        while i + q < len(words):
+            j = i
+            while j + q < len(words) and words[j] == words[j + q]:
+                j += 1
+            end = j + q
+            shorter = any(all(words[k] == words[k + d] for k in range(i, end - d)) for d in range(1, q))
+            if end - i >= max(6, 4 * q) and not shorter:
+                found.add((i, end - i, q))
+                gone.update(range(i + q, end))
+            i = j + 1
+    return sorted(found), [w for i, w in enumerate(words) if i not in gone]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelake.llm import decontamination, exact, near, packing, passages, sharding, toxicity, urls
+from valuelake.llm import codebooks, decontamination, exact, near, packing, passages, sharding, toxicity, urls
 
 #: Hosts and paths that a crawl keeps or leaves out.
 URL_RULES = [
@@ -70,3 +70,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 13 words and more that an earlier document has; kept words as digests."""
     kept = passages.remove_passages(_table(spark, data_dir, "documents"))
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all embeddings to eight half-byte codes; codes in hexadecimal digits."""
+    made = codebooks.compress(_table(spark, data_dir, "embeddings"))
+    if made is None:
+        schema = "vec_id long, code string, error long, label_error long, codebooks_sha256 string"
+        return spark.createDataFrame([], schema)
+    codes, books = made
+    return codebooks.with_label_error(codes).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
