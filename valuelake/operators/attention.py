@@ -12,8 +12,8 @@ from valuelake.operators.posts import latest_fetch, mentions
 BEFORE = 28
 
 
-def daily_attention(items: DataFrame, headlines: DataFrame, posts: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Distinct links of both feeds plus distinct posts that mention the ticker, per ticker and day."""
+def attention_items(items: DataFrame, headlines: DataFrame, posts: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Distinct links of both feeds and posts that mention the ticker: ticker, day, item, source."""
     links = (items.select(clean_ticker("ticker").alias("ticker"),
                           epoch_to_utc_date("providerPublishTime").alias("day"), F.col("link").alias("item"))
              .unionByName(headlines.select(clean_ticker("ticker").alias("ticker"), F.to_date("Date").alias("day"),
@@ -23,7 +23,56 @@ def daily_attention(items: DataFrame, headlines: DataFrame, posts: DataFrame, ti
                  .select("ticker", utc_date("created").alias("day"), F.col("id").alias("item"),
                          F.lit("post").alias("source")))
     known = links.unionByName(mentioned).filter(F.col("item").isNotNull() & F.col("day").isNotNull())
-    return known.distinct().groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("attention"))
+    return known.distinct()
+
+
+def daily_attention(items: DataFrame, headlines: DataFrame, posts: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Number of links and posts per ticker and day."""
+    found = attention_items(items, headlines, posts, tickers)
+    return found.groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("attention"))
+
+
+#: Days in a bucket by which filings meet the links and posts before them.
+BUCKET = 32
+
+
+def attention_before_filing(items: DataFrame, filings: DataFrame) -> DataFrame:
+    """Links and posts between the end of a filing's period and its filing, neither day included.
+
+    ``items`` are those of ``attention_items``; ``filings`` has one row per filing and ticker
+    of its company. An item counts once per filing, under however many tickers and days.
+    """
+    begin, end = F.date_add("period_of_report", 1), F.date_sub("filed", 1)
+    spans = filings.filter(begin <= end).withColumn("bucket", F.explode(F.sequence(
+        F.floor(F.unix_date(begin) / BUCKET), F.floor(F.unix_date(end) / BUCKET))))
+    dated = items.withColumn("bucket", F.floor(F.unix_date("day") / BUCKET))
+    filing = ["accession", "cik", "form", "period_of_report", "filed"]
+    inside = (F.col("day") > F.col("period_of_report")) & (F.col("day") < F.col("filed"))
+    found = spans.join(dated, ["ticker", "bucket"]).filter(inside).select(*filing, "source", "item").distinct()
+    return found.groupBy(*filing).agg(
+        F.count_if(F.col("source") == "link").alias("n_links"), F.count_if(F.col("source") == "post").alias("n_posts")
+    ).withColumn("n_days", F.datediff("filed", "period_of_report") - 1)
+
+
+def attention_bursts(mentioned: DataFrame, pause_hours: int = 6) -> DataFrame:
+    """Spells of posts on a ticker in which no two neighbours are more than ``pause_hours`` apart.
+
+    ``mentioned`` has ticker, created and score. Posts of one stretch of ``pause_hours``
+    always belong together, so they are added up first, and a much discussed ticker is a few
+    rows a day from there on.
+    """
+    pause = pause_hours * 3_600_000_000
+    at = F.unix_micros("created")
+    stretches = mentioned.groupBy("ticker", F.floor(at / pause).alias("stretch")).agg(
+        F.min("created").alias("started"), F.max("created").alias("ended"),
+        F.count(F.lit(1)).alias("n_posts"), F.sum("score").alias("total_upvotes"))
+    order = Window.partitionBy("ticker").orderBy("stretch")
+    gap = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(order))
+    begins = F.coalesce((gap > pause).cast("int"), F.lit(1))
+    spells = stretches.withColumn("begins", begins).withColumn("spell", F.sum("begins").over(order))
+    return spells.groupBy("ticker", "spell").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"),
+        F.sum("n_posts").alias("n_posts"), F.sum("total_upvotes").alias("total_upvotes")).drop("spell")
 
 
 def unusual_attention(attention: DataFrame, before: int = BEFORE) -> DataFrame:

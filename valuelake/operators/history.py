@@ -38,6 +38,19 @@ def facts_as_known(wide: DataFrame, filings: DataFrame, span: int = 5) -> DataFr
             .select(*schemas.FACT_KEY, "_row.*").select(*schemas.FACTS.fieldNames()))
 
 
+def known_on(days: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each (cik, day) of ``days`` with the version of its company that was the newest on that day.
+
+    ``versions`` has cik, ``filed`` and accession, and anything else to carry along. One version
+    holds from the day it was filed to the day before the next; of several filed on one day,
+    the one with the greatest accession counts. Days before the first version are left out.
+    """
+    order = Window.partitionBy("cik").orderBy("filed", "accession")
+    spans = versions.withColumn("until", F.lead("filed").over(order))
+    holds = (F.col("day") >= F.col("filed")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
+    return days.join(spans, "cik").filter(holds).drop("until")
+
+
 def _month(date: str) -> Column:
     return F.year(date) * 12 + F.month(date)
 

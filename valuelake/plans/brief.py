@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuelake.operators import history as hs
 from valuelake.operators import valuation as va
 from valuelake.plans.fundamentals import normalized_company_keys
 from valuelake.plans.news import headline_sentiment, shape_posts, tracked_news
-from valuelake.plans.valuation import company_profiles
+from valuelake.plans.valuation import company_profiles, valuation_history
 from valuelake.session import run_dir
 
 
-def _valued(profiles: DataFrame) -> DataFrame:
-    """One row per company with its status and the price of each scenario."""
+def _side_by_side(valued: DataFrame, *keys: str) -> DataFrame:
+    """One row per ``keys`` with the price of each scenario."""
     prices = [F.max(F.when(F.col("scenario") == name, F.col("price"))).alias(name.lower())
               for name in ("Pessimistic", "Average", "Optimistic")]
-    return va.value_companies(profiles).groupBy("cik", "status", "business_model").agg(*prices)
+    return valued.groupBy(*keys).agg(*prices)
 
 
 def _top_title(rank: Column) -> Column:
@@ -45,7 +46,7 @@ def company_brief(spark: SparkSession, data_dir: str, target: str | None = None)
                 .agg(_top_title(F.unix_date("providerPublishTime")).alias("latest_headline")))
     post = (shape_posts(spark, data_dir).join(keys, "ticker").groupBy("cik")
             .agg(_top_title(F.col("upvotes")).alias("top_post")))
-    rows = _valued(company_profiles(spark, data_dir))
+    rows = _side_by_side(va.value_companies(company_profiles(spark, data_dir)), "cik", "status", "business_model")
     for part in (tickers, mood, headline, post):
         rows = rows.join(part, "cik", "left")
     rows = rows.select(
@@ -55,3 +56,21 @@ def company_brief(spark: SparkSession, data_dir: str, target: str | None = None)
     target = target or run_dir(spark, "company-brief")
     rows.write.parquet(target)
     return spark.read.schema(rows.schema).parquet(target)
+
+
+def news_with_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collected news item beside the company's prices as known on the day it was published.
+
+    Prices are looked up once for each ticker and day, so a ticker with very much news is
+    spread over its days.
+    """
+    item = ["ticker", "link", "providerPublishTime"]
+    news = tracked_news(spark, data_dir).select(*item).distinct()
+    keys = normalized_company_keys(spark, data_dir).select("cik", "ticker").filter(F.col("ticker") != "").distinct()
+    days = news.select("ticker", F.col("providerPublishTime").alias("day")).distinct().join(keys, "ticker")
+    versions = _side_by_side(valuation_history(spark, data_dir), "cik", "accession", "filed", "status")
+    known = hs.known_on(days, versions).drop("ticker").distinct()
+    placed = news.join(keys, "ticker", "left")
+    found = known.withColumnRenamed("day", "providerPublishTime")
+    return placed.join(found, ["cik", "providerPublishTime"], "left").select(
+        *item, "cik", "accession", "filed", "status", "pessimistic", "average", "optimistic")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from valuelake import rules, schemas
 from valuelake.functions import clean_ticker, pad_cik
+from valuelake.operators import lineage as ln
 from valuelake.operators import statements as st
 from valuelake.session import run_dir
 from valuelake.sources.fact_store import FactStore
@@ -119,6 +120,12 @@ def restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.filter(F.col("n_values") >= 2)
 
 
+def label_lineage(spark: SparkSession, data_dir: str, form: str = "10-K") -> DataFrame:
+    """Every statement line's labels over the years, although its company renamed it."""
+    filings = st.distinct_filings(_filings(spark, data_dir)).filter(F.col("form") == form)
+    return ln.label_lineage(_wide(spark, data_dir).join(filings.select("accession", "filed"), "accession"))
+
+
 def scoped_facts(spark: SparkSession, data_dir: str, facts: DataFrame | None = None,
                  form: str = "10-K", statement_type: str | None = rules.CASH_FLOW) -> DataFrame:
     """Fact-store rows of the listed companies, one form and (optionally) one statement."""

@@ -19,7 +19,7 @@ from valuelake.operators import attention as at
 from valuelake.operators import news as nw
 from valuelake.operators import posts as ps
 from valuelake.operators import sentiment as st
-from valuelake.plans.fundamentals import tracked_tickers
+from valuelake.plans.fundamentals import normalized_company_keys, tracked_tickers
 from valuelake.session import run_dir
 from valuelake.sources import sinks
 from valuelake.sources.tables import read_table
@@ -143,6 +143,23 @@ def unusual_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     return at.unusual_attention(at.daily_attention(*feeds, tracked_tickers(spark, data_dir)))
 
 
+def attention_before_filing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News and posts on a company between the end of a reporting period and its filing."""
+    owned = normalized_company_keys(spark, data_dir).select("cik", "ticker").filter(F.col("ticker") != "").distinct()
+    filings = read_table(spark, data_dir, "filings").filter(F.col("period_of_report").isNotNull())
+    filings = filings.select("accession", "cik", "form", "period_of_report", "filed").distinct()
+    feeds = [read_table(spark, data_dir, name) for name in ("news_items", "headlines", "forum_posts")]
+    items = at.attention_items(*feeds, owned.select("ticker").distinct())
+    return at.attention_before_filing(items, filings.join(owned, "cik")).select(
+        "accession", "cik", "form", "period_of_report", "filed", "n_days", "n_links", "n_posts")
+
+
+def attention_bursts(spark: SparkSession, data_dir: str, pause_hours: int = 6) -> DataFrame:
+    """Spells of forum posts on each tracked ticker without a long pause."""
+    posts = ps.latest_fetch(read_table(spark, data_dir, "forum_posts"), ["title", "selftext", "created", "score"])
+    return at.attention_bursts(ps.mentions(posts, tracked_tickers(spark, data_dir)), pause_hours)
+
+
 def scored_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected headlines (titles of tracked tickers' news) and last week's matched posts."""
     heads = (tracked_news(spark, data_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from valuelake.operators import history as hs
 from valuelake.operators import matching as mt
+from valuelake.operators import peers as pr
 from valuelake.operators import profile as pf
 from valuelake.operators import simulation as sm
 from valuelake.operators import valuation as va
@@ -165,3 +166,9 @@ def peer_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
         F.count(F.lit(1)).alias("n_companies"), q.alias("q"))
     return out.select("business_model", "measure", "n_companies",
                       F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))
+
+
+def closest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five companies most like each valid company in growth, margin and capital spending."""
+    ok = company_profiles(spark, data_dir).filter(F.col("status") == "ok")
+    return pr.closest_peers(ok.select("cik", *PEER_MEASURES), PEER_MEASURES)
