@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelake.llm import bloom
-from valuelake.llm.components import connected, local_roots
-from valuelake.llm.staging import staged
 from valuelake.llm.words import NOT_SPACE, Words, grams, mix, slices, split
+from valuelake.operators.components import connected
+from valuelake.sources.staging import staged
 
 #: Words in a row that make up a member of a document's set, if not told otherwise.
 SHINGLE = 5
@@ -69,6 +69,20 @@ _MULTIPLY, _FLIP = np.random.default_rng(20240521).integers(0, 2**32, (2, BITS),
 _MULTIPLY |= np.uint32(1)
 
 
+def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest node reachable from each of the nodes 0 .. n - 1 over edges ``a[i]`` - ``b[i]``."""
+    root = np.arange(n)
+    while len(a):
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return root
+
+
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     """Each text's sorted distinct hashes of ``size`` words; fewer words count as one run."""
     hashes = words.hashes()
