@@ -11,7 +11,7 @@ from valuelake import schemas
 from valuelake.functions import pad_cik
 from valuelake.operators import statements as st
 from valuelake.sources import sinks
-from valuelake.sources.fact_log import PROVENANCE, FactLog
+from valuelake.sources.batches import PROVENANCE, fact_table
 from valuelake.sources.fact_store import FactStore, register_facts, written_versions
 from valuelake.sources.tables import read_statements
 
@@ -59,21 +59,17 @@ def test_unfinished_version_is_ignored(spark):
     assert FactStore(spark, root).upsert(batch).count() == 1
 
 
-def test_log_goes_on_after_writes_that_died(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log"
-    log = FactLog(spark, root)
-    rows = [_fact(1, "Revenue", 10) + (dt.date(2026, 2, 1), "a-1")]
-    batch = spark.createDataFrame(rows, PROVENANCE)
-    for folder in ("log/s000000001", "base/v000000002", "log/s000000004"):
-        os.makedirs(f"{root}/{folder}")
-        log.append(batch)
-    log.compact(every=4)
-    assert log.rows().count() == 3
-    os.makedirs(f"{root}/base/v000000009")
-    log.compact()
-    log.compact()
-    log.append(batch)
-    assert log.rows().count() == 2 and log.read().count() == 1
+def test_replayed_batches_replace_themselves(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/facts"
+    rows = [_fact(1, "Revenue", i) + (dt.date(2026, 2, i), f"a-{i}") for i in (1, 2, 3)]
+    one, other = (fact_table(spark, root, progress) for progress in ("/one", "/other"))
+    assert one.rows().count() == one.resolved().count() == 0
+    one.write(spark.createDataFrame(rows[:2], PROVENANCE), 0)
+    one.write(spark.createDataFrame(rows[:1], PROVENANCE), 0)
+    one.write(spark.createDataFrame(rows[1:2], PROVENANCE), 1)
+    other.write(spark.createDataFrame(rows[2:], PROVENANCE), 0)
+    assert one.rows().count() == 3 and one.rows(but_batch=0).count() == 2
+    assert [row["value"] for row in one.resolved().collect()] == [3.0]
 
 
 def test_csv_statements_with_different_headers(spark):
@@ -140,8 +136,7 @@ def test_sinks_keep_fixed_schema(spark):
     assert got.count() == 1
 
 
-def test_fact_log_is_order_and_replay_independent(spark):
-    from valuelake.sources.fact_log import PROVENANCE, FactLog
+def test_fact_table_is_order_and_replay_independent(spark):
     rows = [_fact(1, "Revenue", 10) + (dt.date(2024, 2, 1), "a-1"),
             _fact(1, "Revenue", 12) + (dt.date(2025, 2, 1), "a-2"),
             _fact(4, "Revenue", 13) + (dt.date(2025, 2, 1), "a-2"),
@@ -149,12 +144,10 @@ def test_fact_log_is_order_and_replay_independent(spark):
     batches = [spark.createDataFrame([r], PROVENANCE) for r in rows]
     want = None
     for order in ([0, 1, 2, 3], [3, 2, 1, 0], [1, 0, 0, 3, 2, 2]):
-        log = FactLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log")
-        for i, b in enumerate(order):
-            log.append(batches[b])
-            if i == 1:
-                log.compact()
-        got = sorted(log.read().collect())
+        table = fact_table(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/facts")
+        for number, b in enumerate(order):
+            table.write(batches[b], number)
+        got = sorted(table.resolved().collect())
         want = want or got
         assert got == want
     assert sorted((r.concept_id, r.value) for r in want) == [("Cash", 5.0), ("Revenue", 13.0)]

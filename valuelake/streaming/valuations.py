@@ -1,7 +1,7 @@
 """Keep every company's scenario prices current as statements of annual filings land.
 
 After each micro-batch the companies in it are valued anew from the kept fact store. A
-company's rows are written together, under the number that its batch has in the store, and
+company's rows are written together, with the number of the batch, and
 readers see the latest: rows of an earlier valuation never remain. A replayed batch
 values its companies again from the same facts, so it changes nothing.
 """
@@ -17,7 +17,7 @@ from valuelake.operators import matching as mt
 from valuelake.operators import profile as pf
 from valuelake.operators import valuation as va
 from valuelake.rules import MetricRules
-from valuelake.sources.fact_log import FactLog, KeyedLog
+from valuelake.sources.batches import BatchTable
 from valuelake.streaming.facts import ingest_statements
 
 _PRICES = schemas.struct(("status", schemas.S), ("business_model", schemas.S), ("scenario", schemas.S),
@@ -26,9 +26,9 @@ _VALUED = schemas.struct(("cik", schemas.S), ("form", schemas.S), ("batch", sche
                          ("prices", T.ArrayType(_PRICES)))
 
 
-def valuation_log(spark: SparkSession, root: str) -> KeyedLog:
+def valuation_table(spark: SparkSession, root: str) -> BatchTable:
     """The valuation table at ``root``: one row per company, with all its prices."""
-    return KeyedLog(spark, root, _VALUED, ["cik", "form"], ["batch"])
+    return BatchTable(spark, root, _VALUED, ["cik", "form"], ["batch"])
 
 
 def value_facts(facts: DataFrame, companies: DataFrame) -> DataFrame:
@@ -42,23 +42,21 @@ def value_facts(facts: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def ingest_valuations(spark: SparkSession, landing: str, filings: DataFrame, companies: DataFrame, root: str,
-                      form: str = "10-K", max_files_per_trigger: int | None = None,
-                      compact_every: int = 20) -> DataFrame:
+                      form: str = "10-K", max_files_per_trigger: int | None = None) -> DataFrame:
     """Load landed statement files and value their companies; returns all companies' prices.
 
     Companies of the company table without landed filings have no data to be valued on.
     """
-    log = valuation_log(spark, f"{root}/prices")
+    table = valuation_table(spark, f"{root}/prices")
 
-    def value_batch(store: FactLog, number: int, ciks: DataFrame) -> None:
+    def value_batch(store: BatchTable, number: int, ciks: DataFrame) -> None:
         facts = store.resolve(store.rows().join(ciks, "cik", "left_semi")).select(*schemas.FACTS.fieldNames())
         valued = value_facts(facts, ciks.withColumn("form", F.lit(form)))
-        log.append(valued.withColumn("batch", F.lit(number)))
-        log.compact(compact_every)
+        table.write(valued.withColumn("batch", F.lit(number)), number)
 
     ingest_statements(spark, landing, filings, f"{root}/facts", f"{root}/progress", form,
-                      max_files_per_trigger=max_files_per_trigger, compact_every=compact_every, then=value_batch)
-    rows = pf.universe(companies, form).join(log.resolved(), ["cik", "form"], "left").select(
+                      max_files_per_trigger=max_files_per_trigger, then=value_batch)
+    rows = pf.universe(companies, form).join(table.resolved(), ["cik", "form"], "left").select(
         "cik", "form", F.inline_outer("prices"))
     return rows.select("cik", "form", F.coalesce("status", F.lit("insufficient_data")).alias("status"),
                        "business_model", "scenario", "latest_period", "price")
