@@ -266,6 +266,13 @@ def _random_tree(rnd, depth=0):
     ("<p/>text", "text"),
     ("<p>a</p><![x[ y]]><p>b</p>", "ab"),
     ("<table><tr><td><p>one<td>two</table><p>three", "onethree"),
+    ("<p>a<iframe><p>z</p></iframe>b</p>", "a<p>z</p>b"),
+    ("<p>a<iframe/><b>z</b></iframe>b</p>", "a<b>z</b>b"),
+    ("<p>a<textarea></p>&lt;p&gt;</textarea>b</p>", "a</p><p>b"),
+    ("<p>a<title><b>x</b> &amp; y</title>b</p>", "a<b>x</b> & yb"),
+    ("<p>a<noembed><p>&amp;</noembed>b</p>", "a<p>&amp;b"),
+    ("<p>a<xmp><p>z</p></xmp>b</p><p>c</p>", "ac"),
+    ("<p>a<style><p>z</p></style>b</p>", "ab"),
 ])
 def test_extract_body_follows_html_nesting(inside, text):
     assert ar.extract_body(f'<span><div class="caas-body">{inside}</div>') == text

@@ -40,13 +40,14 @@ def test_simulated_prices_against_other_draws(spark):
     profiles = {r.cik: r.asDict() for r in valuation.company_profiles(spark, data_dir(FOLDER)).collect() if r.valid}
     found = valuation.simulate_prices(spark, data_dir(FOLDER)).collect()
     assert {r.cik for r in found} == set(profiles)
+    assumed = {(r.cik, r.scenario): np.array(r[3:]) for r in valuation.scenario_assumptions(spark, data_dir(FOLDER)).collect()}
     draws = np.random.default_rng(5).random((4000, 5))
     for row in found:
         company = profiles[row.cik]
         if company["shares"] <= 0:
             assert set(row[2:]) == {0}
             continue
-        _, best, worst = (np.array(s[1:]) for s in brute.scenarios(company))
+        best, worst = (assumed[row.cik, name] for name in ("Optimistic", "Pessimistic"))
         prices = np.array([brute.price(company, ("", *(worst + (best - worst) * x))) for x in draws])
         for share, value in zip((0.05, 0.25, 0.5, 0.75, 0.95), row[2:], strict=True):
             assert (prices <= value).mean() == pytest.approx(share, abs=0.04)

@@ -98,29 +98,64 @@ def test_schedule_agrees_with_price(spark, profiles):
     assert sc.count() == 15
 
 
+# Worked out by hand: revenue, operating cash flow and capex, newest first, then growth, mean
+# and newest margin, and capital intensity.
+MEASURES = {
+    "steady": ([121, 110, 100], [40, 30, 25], [-3.7, -8, -5], (0.1, (0.3 + 0.2 + 0.2) / 3, 0.3, 3.7 / 121)),
+    "tenfold": ([1000, 100], [300, 20], [100, 10], (0.6, 0.15, 0.2, 0.1)),
+    "collapse": ([50, 100], [20, 50], [-10, -50], (-0.1, 0.1, 0.2, 0.2)),
+    "from loss": ([50, -100], [20, 50], [-10, -50], (0, 0.1, 0.2, 0.2)),
+    "short": ([144, 120, 100], [72], [-36], (0.2, 0.25, 0.25, 0.25)),
+}
+
+
+def test_measures_worked_out_by_hand(spark):
+    rows = [r for name, case in MEASURES.items() for r in _series_rows(name, *case[:3], 1, 2, 3)]
+    companies = spark.createDataFrame([(name, "10-K") for name in MEASURES], "cik string, form string")
+    series = spark.createDataFrame(rows, schemas.SERIES)
+    found = {r.cik: r for r in pf.company_profiles(pf.with_measures(pf.valuation_inputs(series)), companies).collect()}
+    for name, (*_, want) in MEASURES.items():
+        r = found[name]
+        assert (r.cagr, r.avg_margin, r.latest_margin, r.capex_to_rev) == pytest.approx(want)
+        assert (r.status, r.cash, r.debt, r.shares) == ("ok", 1, 2, 3)
+        assert r.business_model == ("IDM/Foundry" if want[3] > 0.1 else "Fabless")
+
+
+def test_assumptions_worked_out_by_hand(spark):
+    profiles = spark.createDataFrame(
+        [("light", "ok", "Fabless", 0.1, 0.1), ("heavy", "ok", "IDM/Foundry", 0.01, 0.3), ("none", "bad_revenue", None, None, None)],
+        "cik string, status string, business_model string, cagr double, avg_margin double")
+    found = {(r.cik, r.scenario): tuple(r[c] for c in va.SCENARIO_COLUMNS) for r in va.generate_scenarios(profiles).collect()}
+    want = {  # wacc, growth_start, margin_start, margin_end, terminal_growth
+        ("light", "Average"): (0.105, 0.1, 0.2, 0.25, 0.03), ("light", "Optimistic"): (0.095, 0.13, 0.24, 0.2875, 0.04),
+        ("light", "Pessimistic"): (0.115, 0.05, 0.16, 0.2, 0.02), ("heavy", "Average"): (0.085, 0.03, 0.3, 0.22, 0.03),
+        ("heavy", "Optimistic"): (0.075, 0.039, 0.36, 0.253, 0.04), ("heavy", "Pessimistic"): (0.095, 0.015, 0.24, 0.176, 0.02)}
+    assert set(found) == set(want)
+    for key, values in want.items():
+        assert found[key] == pytest.approx(values)
+
+
+def _check_prices(profiles):
+    """Each priced row agrees with a backwards discounted price; returns the statuses met."""
+    rows = {(r.cik, r.scenario): r for r in va.generate_scenarios(profiles).collect()}
+    found = va.value_companies(profiles).collect()
+    for r in found:
+        assert (r.status == "ok") == (r.scenario is not None)
+        if r.status == "ok":
+            company = rows.pop((r.cik, r.scenario)).asDict()
+            assumed = ("", *(company[c] for c in va.SCENARIO_COLUMNS))
+            assert r.price == pytest.approx(brute.price(company, assumed), rel=1e-9, abs=1e-9)
+    assert not rows
+    assert len({r.cik for r in found}) == profiles.count()
+    return {r.status for r in found}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_value_companies_matches_brute_force(spark, folder):
-    d = data_dir(folder)
-    series = [tuple(r) for r in valuation.valuation_series(spark, d).collect()]
-    companies = {(r.cik, r.form) for r in valuation.company_profiles(spark, d).collect()}
-    got = {(r.cik, r.scenario): (r.status, r.price) for r in valuation.value_companies(spark, d).collect()}
-    n_ok = 0
-    for c in companies:
-        p = brute.profile(series, c)
-        if p["status"] != "ok":
-            assert got[(c[0], None)] == (p["status"], None)
-            continue
-        n_ok += 1
-        for sc in brute.scenarios(p):
-            status, price = got[(c[0], sc[0])]
-            want = brute.price(p, sc)
-            assert status == "ok"
-            assert price == pytest.approx(want, rel=1e-9, abs=1e-9)
-    assert len(got) == 3 * n_ok + (len(companies) - n_ok)
-    assert n_ok > 0
-
-
-def test_random_series_match_brute_force(spark):
+def test_prices_of_all_companies(spark, folder):
+    assert "ok" in _check_prices(valuation.company_profiles(spark, data_dir(folder)))
+
+
+def test_random_series(spark):
     import random
     rnd = random.Random(11)
     rows = []
@@ -140,16 +175,4 @@ def test_random_series_match_brute_force(spark):
     series = spark.createDataFrame(rows, schemas.SERIES)
     companies = spark.createDataFrame(sorted({(r[0], "10-K") for r in rows}), "cik string, form string")
     profiles = pf.company_profiles(pf.with_measures(pf.valuation_inputs(series)), companies)
-    got = {(r.cik, r.scenario): (r.status, r.price) for r in va.value_companies(profiles).collect()}
-    statuses = set()
-    for cik, _ in companies.collect():
-        p = brute.profile(rows, (cik, "10-K"))
-        statuses.add(p["status"])
-        if p["status"] != "ok":
-            assert got[(cik, None)] == (p["status"], None)
-            continue
-        for sc in brute.scenarios(p):
-            status, price = got[(cik, sc[0])]
-            assert status == "ok"
-            assert price == pytest.approx(brute.price(p, sc), rel=1e-9, abs=1e-9)
-    assert statuses == {"ok", "insufficient_data", "missing_capex", "bad_revenue"}
+    assert _check_prices(profiles) == {"ok", "insufficient_data", "missing_capex", "bad_revenue"}

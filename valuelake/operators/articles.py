@@ -8,6 +8,7 @@ Python side sees each page once.
 
 from __future__ import annotations
 
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 P_CLOSERS = frozenset(
     "address article aside blockquote details dialog div dl fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search "
-    "section table ul".split())
+    "section table ul xmp".split())
 # Elements that never have content or an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements whose content is raw text, not markup.
-RAW_TEXT = frozenset(["script", "style"])
+# Elements whose content is never markup. That of the first two is no text of the page either;
+# in the last two, character references count.
+HIDDEN = frozenset(["script", "style"])
+WITH_REFERENCES = frozenset(["textarea", "title"])
+RAW_TEXT = HIDDEN | WITH_REFERENCES | frozenset(["iframe", "noembed", "noframes", "xmp"])
 # Inline markup: its end tag does not end a block that was opened inside it.
 FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 # Elements that the end tag of an unknown or inline element never reaches past.
@@ -48,6 +52,9 @@ SIBLINGS = {
 class _BodyParser(HTMLParser):
     """Collects text inside <p> elements of the first matching container."""
 
+    #: The parser reads up to the end tag of these as one piece of data.
+    CDATA_CONTENT_ELEMENTS = tuple(RAW_TEXT)
+
     def __init__(self, tag: str, css_class: str | None):
         super().__init__(convert_charrefs=True)
         self.want_tag, self.want_class = tag, css_class
@@ -102,6 +109,8 @@ class _BodyParser(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         # The slash of "<p/>" means nothing in HTML.
         self.handle_starttag(tag, attrs)
+        if tag in RAW_TEXT:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
         if tag in FORMATTING:
@@ -123,8 +132,10 @@ class _BodyParser(HTMLParser):
     def handle_data(self, data):
         if self.container_depth is None or not self.stack:
             return
-        if self.stack[-1] in RAW_TEXT:
+        if self.stack[-1] in HIDDEN:
             return
+        if self.stack[-1] in WITH_REFERENCES:
+            data = unescape(data)
         if "p" in self.stack[self.container_depth + 1:]:
             self.parts.append(data)
 
