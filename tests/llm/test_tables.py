@@ -167,6 +167,44 @@ def test_revisits(spark):
     assert found["v1"]["headers"] == {"etag": 'W/"1"', "date": "d1", "content-type": "text/html"}
 
 
+CAPTURES = "record_id string, url string, date string, type string, status int, headers map<string,string>, body string"
+
+
+def test_random_revisits(spark):
+    """Made-up captures, some delivered twice, against a scan in order of time."""
+    pick = random.Random(4)
+    rows = []
+    for i in range(400):
+        url = pick.choice(["http://a.com/x", "http://A.com:80/x", "https://a.com:443/x#f", "http://a.com:443/x", "http://b.com"])
+        date = f"2024-01-0{pick.randint(1, 9)} {pick.randint(10, 23)}:{pick.randint(10, 59)}:{i % 50 + 10}"
+        full = pick.random() < 0.4
+        headers = pick.choice([{"ETag": pick.choice("12")}, {"Last-Modified": pick.choice("ab")}, {}])
+        kind = ("response", pick.choice([200, 200, 500])) if full else ("revisit", 304)
+        rows += [(f"{i:03}", url, date, *kind, headers, f"body {i}" if full else None)] * pick.choice([1, 1, 2])
+    table = spark.createDataFrame(rows, CAPTURES).withColumn("date", F.to_timestamp("date")).withColumn("day", F.lit(1))
+    found = revisits_by_id(table)
+    want, last = {}, {}
+    for id_, url, _, kind, status, headers, body in sorted({r[0]: r for r in rows}.values(), key=lambda r: (r[2], r[3], r[0])):
+        page = "port" if url == "http://a.com:443/x" else url[url.index("://") + 3 :][0].lower()
+        if kind == "response":
+            last[page] = (id_, headers, body) if status == 200 else last.get(page)
+        elif not last.get(page):
+            want[id_] = ("no response", None, None)
+        else:
+            response, known, body = last[page]
+            same = all(known.get(name) == value for name, value in headers.items())
+            want[id_] = ("resolved", response, body) if same else ("changed", None, None)
+    assert found == want
+    assert revisits_by_id(table.limit(0)) == {}
+
+
+def revisits_by_id(table):
+    rows = resolve_revisits(table).collect()
+    found = {row["record_id"]: (row["outcome"], row["response_id"], row["body"]) for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
 def test_pipeline(spark):
     folder = data_dir("odd")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))

@@ -9,6 +9,7 @@ import numpy as np
 import plain
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from valuelake.llm import bloom, decontamination, exact, fuse, near, passages, toxicity
 from valuelake.operators.components import connected
@@ -149,6 +150,22 @@ def test_toxicity_of_held_out_documents(spark):
     assert counts[1, True] >= 9 * counts.get((1, False), 0)
 
 
+def test_rare_but_clear_marks_of_toxicity(spark):
+    # Made up: one toxic text in fifty has a word that no clean text has.
+    pick = random.Random(2)
+    rows = [(i, " ".join(pick.choices(["some", "plain", "words", "here"], k=20)) + pick.choice([" vile", " nasty"]) * (i % 2)
+             + " zorgh" * (i % 100 == 1)) for i in range(6000)]
+    labels = [(i, i % 2) for i, _ in rows]
+    model = toxicity.fit_severity(spark.createDataFrame(rows, SCHEMA).withColumn("toxic", F.lit(5)).withColumn("row", F.lit(1)),
+                                  spark.createDataFrame(labels, "doc_id long, toxic int"))
+    asked = [(1, "some zorgh words"), (2, "some words"), (2, "some vile words"), (None, "Zorgh! " * 100_000), (3, None)]
+    found = toxicity.grade_toxicity(spark.createDataFrame(asked, SCHEMA), model).collect()
+    severity = [row["severity"] for row in found]
+    assert len(found) == 5 and severity[0] > severity[1] and severity[3] > severity[1] == severity[4]
+    assert [row["toxic"] for row in found][1:3] == [False, True]
+    assert toxicity.grade_toxicity(spark.createDataFrame([], SCHEMA), model).count() == 0
+
+
 def test_toxicity_without_examples(spark):
     texts = spark.createDataFrame(ODD, SCHEMA)
     model = toxicity.fit_severity(texts, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 def row_numbers(df: DataFrame, key: list[str], buckets: int, group: list[str] | None = None) -> DataFrame:
     """Add ``row_number``, from 0 without gaps in each ``group`` (default: the whole table).
 
-    Rows are numbered bucket by bucket, where a bucket is a hash of the first column of
-    ``key``, and by ``key`` within it, so numbers do not depend on partitioning. Rows that
+    Rows are numbered bucket by bucket, where a bucket is a hash of ``key``,
+    and by ``key`` within it, so numbers do not depend on partitioning. Rows that
     agree on ``key`` are alike to this function and take their numbers in any order.
 
     The start of each bucket is broadcast: a row for each group and bucket at most. Give
     few groups, whose number does not grow with the data.
     """
     group = group or []
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(key[0]), F.lit(buckets)).cast("int"))
+    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         keyed.groupBy(*group, "_bucket")

@@ -17,8 +17,13 @@ UPDATED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires
 
 
 def canonical_url(url: Column) -> Column:
-    """Host (A-Z in lower case), path (``/`` if empty) and query; null without a host."""
+    """Host (A-Z in lower case), path (``/`` if empty) and query; null without a host.
+
+    A port that the scheme has anyway is left out.
+    """
     host, path = host_and_path(url)
+    usual = F.when(url.rlike("(?i)^https:"), ":443$").when(url.rlike("(?i)^http:"), ":80$")
+    host = F.coalesce(F.regexp_replace(host, usual, ""), host)
     query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
     return F.when(host != "", F.concat(host, F.when(path == "", "/").otherwise(path), query))
 
@@ -59,14 +64,15 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """One row per revisit: record_id, url, date, outcome, response_id, status, headers, body.
 
-    ``captures`` has record_id (unique), url, date, type (``response`` or ``revisit``),
+    ``captures`` has record_id, url, date, type (``response`` or ``revisit``),
     status, headers (a map) and body. The outcome is ``resolved``; ``changed`` if the
     latest earlier response has another ETag (weak or strong alike) or, where the revisit
     has no ETag, another Last-Modified; or ``no response``. Only resolved revisits have
     the last four columns: the response's status and body, and its headers with those that
     a 304 may update taken from the revisit. A revisit without validators is taken at its
     word. Only responses with status 200 count as full. Captures without url or date are
-    never matched; other columns are ignored.
+    never matched. Rows that share a record_id are copies and count once. Other columns are
+    ignored.
     """
     named = captures.select(
         "record_id",
@@ -93,13 +99,14 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     outcome = F.when(F.col("found").isNull(), "no response").when(same, "resolved").otherwise("changed")
     matched = _latest_earlier(narrow.where(timed)).where(~F.col("full")).withColumn("outcome", outcome)
     response_id = F.when(F.col("outcome") == "resolved", F.col("found.record_id"))
-    links = matched.select("record_id", "outcome", response_id.alias("response_id"))
+    links = matched.select("record_id", "outcome", response_id.alias("response_id")).dropDuplicates(["record_id"])
 
     updates = F.map_filter("headers", lambda name, _: name.isin(*UPDATED_HEADERS))
     revisits = named.where("type = 'revisit'").select("record_id", "url", "date", updates.alias("updates"))
+    revisits = revisits.dropDuplicates(["record_id"])
     stored = named.where("type = 'response' and status = 200").select(
         F.col("record_id").alias("response_id"), "status", F.col("headers").alias("stored"), "body"
-    )
+    ).dropDuplicates(["response_id"])
     kept = F.map_filter("stored", lambda name, _: ~F.array_contains(F.map_keys("updates"), name))
     return (
         revisits.join(links, "record_id", "left")

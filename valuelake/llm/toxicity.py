@@ -25,9 +25,9 @@ SAMPLE = 6_000
 #: Features that get a weight, at most: those that tell the labels apart best.
 FEATURES = 4_096
 
-#: Least share of toxic texts with a feature, times the log of how many times as common it
-#: is in them as in others. Features seen in a few texts by chance stay below it.
-TELLING = 0.1
+#: Least log-likelihood ratio of a feature that toxic texts have more often than others. By
+#: chance one feature in a million gets there, however rare or common it is.
+SIGNIFICANT = 24
 
 #: Hashed features lie in 0 .. 2**HASH_BITS - 1.
 HASH_BITS = 20
@@ -138,12 +138,22 @@ def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     if not n_toxic:
         return nothing
     held = known.select("row", "toxic", F.explode("features").alias("feature"))
-    with_toxic, with_clean = (F.col("toxic_with") + 0.5) / (n_toxic + 1), (F.col("clean_with") + 0.5) / (n_clean + 1)
+    clean_with = F.sum(1 - F.col("toxic"))
+    total = n_toxic + n_clean
+
+    def part(count: Column, of: int, found: Column) -> Column:
+        """What ``count`` of ``of`` texts say, where ``found`` of all have the feature."""
+        return F.when(count > 0, count * F.log(count * total / (found * of))).otherwise(0.0)
+
+    toxic, clean, both = F.col("toxic_with"), F.col("clean_with"), F.col("toxic_with") + F.col("clean_with")
+    ratio = part(toxic, n_toxic, both) + part(clean, n_clean, both)
+    ratio += part(n_toxic - toxic, n_toxic, total - both) + part(n_clean - clean, n_clean, total - both)
     telling = (
         held.groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic_with"), F.sum(1 - F.col("toxic")).alias("clean_with"))
-        .select("feature", (with_toxic * F.log(with_toxic / with_clean)).alias("tells"))
-        .where(F.col("tells") >= TELLING)
+        .agg(F.sum("toxic").alias("toxic_with"), clean_with.alias("clean_with"))
+        .where(toxic * n_clean > clean * n_toxic)
+        .select("feature", (2 * ratio).alias("tells"))
+        .where(F.col("tells") >= SIGNIFICANT)
         .orderBy(F.desc("tells"), "feature")
         .limit(FEATURES)
     )
