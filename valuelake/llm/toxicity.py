@@ -29,6 +29,10 @@ FEATURES = 4_096
 #: chance one feature in a million gets there, however rare or common it is.
 SIGNIFICANT = 24
 
+#: How many times as common in toxic texts as in others a feature has to be. Words that lean less
+#: to one side say little, but stand in most texts.
+TIMES = 2
+
 #: Hashed features lie in 0 .. 2**HASH_BITS - 1.
 HASH_BITS = 20
 
@@ -151,7 +155,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     telling = (
         held.groupBy("feature")
         .agg(F.sum("toxic").alias("toxic_with"), clean_with.alias("clean_with"))
-        .where(toxic * n_clean > clean * n_toxic)
+        .where(toxic * n_clean > TIMES * clean * n_toxic)
         .select("feature", (2 * ratio).alias("tells"))
         .where(F.col("tells") >= SIGNIFICANT)
         .orderBy(F.desc("tells"), "feature")
