@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, data_dir) and works on all documents that the one before
 kept. Its result is written before the next stage starts. All but the last return the
 columns of ``documents``.
+
+Documents with a null or empty text are never toxic, near copies or contaminated; of several
+one stays, as of other equal texts. Of rows that share an id and a text one stays too. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,6 +19,18 @@ from valuelake.llm.jobs import tokenizer_path
 from valuelake.sources.staging import staged
 
 
+#: Texts that Python tasks get at once. Spark's usual 10,000 can take a good part of an executor.
+TEXTS_AT_ONCE = 2_000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size for Python tasks, if it is larger. It stays so afterwards."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(setting))
+    if not 0 < now <= TEXTS_AT_ONCE:
+        spark.conf.set(setting, TEXTS_AT_ONCE)
+
+
 def _without(docs: DataFrame, verdicts: DataFrame, rejected: str) -> DataFrame:
     """Documents less those whose verdict fulfils ``rejected``."""
     return bloom.without(docs, staged(verdicts.where(rejected).select("doc_id", "text_key"), "rejected"))
@@ -22,12 +38,14 @@ def _without(docs: DataFrame, verdicts: DataFrame, rejected: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn from the labelled documents and drop all that are toxic."""
+    _in_small_batches(spark)
     model = toxicity.fit_severity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return docs.where(toxicity.graded(spark, model)["grade"] == 0)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents with equal texts, keep one with the largest id."""
+    _in_small_batches(spark)
     verdicts = staged(exact.deduplicate_table(docs).where("group_size > 1"), "copies")
     left = _without(docs, verdicts, "not kept")
     # The largest id can stand on several rows: a document was delivered twice, or none has an id.
@@ -41,17 +59,20 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep one document with the smallest id."""
+    _in_small_batches(spark)
     return _without(docs, near.near_duplicates(docs), "not kept")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
+    _in_small_batches(spark)
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return _without(docs, decontamination.contamination(docs, items), "contaminated")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack what is left into token sequences."""
+    _in_small_batches(spark)
     return packing.pack_documents(docs, tokenizer_path())
 
 
