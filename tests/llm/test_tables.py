@@ -236,3 +236,10 @@ def test_one_copy_stays_of_repeated_rows(spark):
     assert len(left) == len(found) - 2
     assert sum(i == 5 for i, _ in left) == 1
     assert sum(len(text) > 20 for _, text in left) == 2
+
+
+def test_pipeline_without_documents(spark):
+    folder = data_dir("odd")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, folder).count() == 0
