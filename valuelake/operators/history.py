@@ -51,6 +51,26 @@ def known_on(days: DataFrame, versions: DataFrame) -> DataFrame:
     return days.join(spans, "cik").filter(holds).drop("until")
 
 
+FACT = ["cik", "statement_type", "concept_id", "end_date"]
+
+
+def fact_versions(facts: DataFrame) -> DataFrame:
+    """Every value that a fact ever had, with the days from and to which it was current.
+
+    ``facts`` are those of ``filing_facts``. In a filing, a fact's largest line number counts;
+    of filings on one day, the greatest accession. A report that repeats the value before it
+    begins no version, and a value that returns later begins a new one. ``valid_to`` is the
+    first day of the next version, null for the current one.
+    """
+    reported = facts.groupBy(*FACT, "filed", "accession").agg(F.max(F.struct("line_no", "value"))["value"].alias("value"))
+    daily = reported.groupBy(*FACT, "filed").agg(F.max(F.struct("accession", "value")).alias("last"))
+    order = Window.partitionBy(*FACT).orderBy("filed")
+    before = F.lag("last.value").over(order)
+    begins = daily.withColumn("begins", before.isNull() | (before != F.col("last.value"))).filter("begins")
+    return begins.select(*FACT, F.row_number().over(order).alias("version"), "last.value", "last.accession",
+                         F.col("filed").alias("valid_from"), F.lead("filed").over(order).alias("valid_to"))
+
+
 def _month(date: str) -> Column:
     return F.year(date) * 12 + F.month(date)
 

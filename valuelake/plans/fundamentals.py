@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from valuelake import rules, schemas
 from valuelake.functions import clean_ticker, pad_cik
+from valuelake.operators import history as hs
 from valuelake.operators import lineage as ln
 from valuelake.operators import statements as st
 from valuelake.session import run_dir
@@ -126,6 +127,19 @@ def label_lineage(spark: SparkSession, data_dir: str, form: str = "10-K") -> Dat
     return ln.label_lineage(_wide(spark, data_dir).join(filings.select("accession", "filed"), "accession"))
 
 
+def fact_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every value that a reported annual fact ever had, with the days on which it was current.
+
+    The versions are written as a table to ``target`` (default: a new folder in the session's
+    shared folder) and read back.
+    """
+    filings = st.distinct_filings(_filings(spark, data_dir)).filter(F.col("form").isin("10-K", "10-K/A"))
+    versions = hs.fact_versions(st.filing_facts(_wide(spark, data_dir), filings))
+    target = target or run_dir(spark, "fact-versions")
+    versions.write.parquet(target)
+    return spark.read.schema(versions.schema).parquet(target)
+
+
 def scoped_facts(spark: SparkSession, data_dir: str, facts: DataFrame | None = None,
                  form: str = "10-K", statement_type: str | None = rules.CASH_FLOW) -> DataFrame:
     """Fact-store rows of the listed companies, one form and (optionally) one statement."""

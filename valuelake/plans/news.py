@@ -160,6 +160,12 @@ def attention_bursts(spark: SparkSession, data_dir: str, pause_hours: int = 6) -
     return at.attention_bursts(ps.mentions(posts, tracked_tickers(spark, data_dir)), pause_hours)
 
 
+def tickers_together(spark: SparkSession, data_dir: str, least: int = 3) -> DataFrame:
+    """Tracked tickers that posts often mention together, and how that compares with chance."""
+    posts = ps.latest_fetch(read_table(spark, data_dir, "forum_posts"), ["title", "selftext"])
+    return ps.tickers_together(ps.mentions(posts, tracked_tickers(spark, data_dir)), least)
+
+
 def scored_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected headlines (titles of tracked tickers' news) and last week's matched posts."""
     heads = (tracked_news(spark, data_dir)
