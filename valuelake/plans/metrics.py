@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuelake import rules as R
+from valuelake.operators import aliases as al
 from valuelake.operators import labels as lb
 from valuelake.operators import matching as mt
+from valuelake.operators import statements as st
 from valuelake.operators import trends as tr
 from valuelake.plans.fundamentals import build_facts
 from valuelake.session import run_dir
 from valuelake.sources.fact_store import FactStore
-from valuelake.sources.tables import files_state, table_path
+from valuelake.sources.tables import files_state, read_statement_ids, read_table, table_path
 
 _STORES: dict[tuple, tuple] = {}
 
@@ -241,6 +243,15 @@ def metric_resolution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution_audit(res.series, mt.companies_of(res.facts), res.rules.metrics)
 
 
+def missing_aliases(spark: SparkSession, data_dir: str, form: str = "10-K", n_filings: int = 5) -> DataFrame:
+    """Labels that companies use for a standard metric but its alias list lacks, and whom each would help."""
+    filings = st.latest_filings(read_table(spark, data_dir, "filings"), n_filings, [form])
+    lines = read_statement_ids(spark, table_path(data_dir, "statement_lines")).join(
+        filings.select("accession"), "accession", "left_semi")
+    audit = metric_resolution_audit(spark, data_dir)
+    return al.missing_aliases(lines, audit.filter(F.col("match_kind") == "exact"), rules_for())
+
+
 def metric_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric: companies resolved exactly, fuzzily or not at all; mean periods."""
     audit = metric_resolution_audit(spark, data_dir)

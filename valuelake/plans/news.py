@@ -16,6 +16,8 @@ from valuelake import schemas
 from valuelake.functions import clean_ticker, pad_cik
 from valuelake.operators import articles as ar
 from valuelake.operators import attention as at
+from valuelake.operators import audience as au
+from valuelake.operators import keywords as kw
 from valuelake.operators import news as nw
 from valuelake.operators import posts as ps
 from valuelake.operators import sentiment as st
@@ -166,6 +168,25 @@ def tickers_together(spark: SparkSession, data_dir: str, least: int = 3) -> Data
     return ps.tickers_together(ps.mentions(posts, tracked_tickers(spark, data_dir)), least)
 
 
+def ticker_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set a ticker's collected articles apart from all others."""
+    return kw.ticker_keywords(collect_news(spark, data_dir))
+
+
+def shared_audience(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How far the news feeds of related tickers overlap, estimated from a stored summary of each feed.
+
+    The summaries are written as a table to ``target`` (default: a new folder in the session's
+    shared folder), so further pairs can be answered from them.
+    """
+    items = read_table(spark, data_dir, "news_items")
+    summaries = au.feed_summaries(items)
+    target = target or run_dir(spark, "feed-summaries")
+    summaries.write.parquet(target)
+    stored = spark.read.schema(summaries.schema).parquet(target)
+    return au.shared_audience(au.related_tickers(items), stored)
+
+
 def scored_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected headlines (titles of tracked tickers' news) and last week's matched posts."""
     heads = (tracked_news(spark, data_dir)
