@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import statistics
 import tempfile
 from collections import defaultdict
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from conftest import data_dir
@@ -78,6 +80,32 @@ def test_history_repeats_what_was_valued_then(spark):
             assert priced(history[cik, accession]) == {k: v for k, v in then.items() if k[0] == cik}
 
 
+def test_facts_as_known(spark):
+    """Each filing's view holds the newest of equal facts of five filings, found by a plain search."""
+    pick = random.Random(3)
+    filings = [("c", f"a{n}", dt.date(2010 + n // 2 * 2, 2, 1)) for n in range(9)] + [("d", "b0", dt.date(2012, 2, 1))]
+    lines = [(cik, a, "s", i, pick.choice("xyz"), pick.choice([None, str(pick.randrange(50))]), pick.choice([None, "7"]))
+             for cik, a, _ in filings for i in range(3)]
+    wide = spark.createDataFrame(lines, "cik string, accession string, statement_type string, line_no int, label string, "
+                                        "p_2010_12_31 string, p_2011_12_31 string").withColumn("form", F.lit("10-K"))
+    index = hs.annual_filings(spark.createDataFrame(filings, "cik string, accession string, filed date")
+                              .withColumn("form", F.lit("10-K")))
+    want = {}
+    for cik in "cd":
+        own = [a for c, a, _ in filings if c == cik]
+        for k, view in enumerate(own):
+            for _, a, _, i, label, *cells in sorted(x for x in lines if x[1] in own[max(0, k - 4):k + 1]):
+                want |= {(view, label, 2010 + y): (float(cell), i) for y, cell in enumerate(cells) if cell}
+    found = hs.facts_as_known(wide, index).collect()
+    assert {(r.cik, r.concept_id, r.end_date.year): (r.value, r.line_no) for r in found} == want
+    assert len(found) == len(want)
+
+
+def test_history_reads_statements_once(spark):
+    files = valuation.valuation_history(spark, data_dir(FOLDER)).inputFiles()
+    assert files and not any("statement_lines" in f for f in files)
+
+
 def test_projection_errors(spark):
     def filing(accession, year, revenue, status="ok", month=12):
         return (accession, "10-K", status, "Fabless", revenue, 0.13, 0.2, 0.0, 0.0, 1.0, "company",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from valuelake import schemas
 from valuelake.operators import statements as st
 from valuelake.operators import valuation as va
+from valuelake.sources.staging import staged
 
 
 def annual_filings(filings: DataFrame, form: str = "10-K") -> DataFrame:
@@ -26,16 +27,22 @@ def facts_as_known(wide: DataFrame, filings: DataFrame, span: int = 5) -> DataFr
     """Facts of each filing's view: those of the filing and up to ``span - 1`` before it.
 
     ``filings`` are those of ``annual_filings``. Of facts with equal keys in a view, that
-    of the newest filing counts, then that of the largest line number.
+    of the newest filing counts, then that of the largest line number. So a fact is in the
+    views of its filing and those after it, up to the next that reports it: each fact is
+    moved and written once, and repeated for its views only where it is read.
     """
-    facts = st.filing_facts(wide, filings)
-    views = filings.select("cik", F.col("accession").alias("view"), F.explode(
-        F.sequence(F.greatest(F.col("n") - (span - 1), F.lit(1)), "n")).alias("n"))
-    seen = views.join(filings.select("cik", "n", "accession"), ["cik", "n"]).select("view", "accession")
-    rows = facts.join(seen, "accession").withColumn("cik", F.col("view"))
-    newest = F.max_by(F.struct("value", "line_no"), F.struct("filed", "accession", "line_no"))
-    return (rows.groupBy(*schemas.FACT_KEY).agg(newest.alias("_row"))
-            .select(*schemas.FACT_KEY, "_row.*").select(*schemas.FACTS.fieldNames()))
+    later = Window.partitionBy("cik").orderBy("n").rowsBetween(0, span - 1)
+    seen = filings.filter(F.col("cik").isNotNull()).select(
+        "accession", F.col("cik").alias("company"), "n",
+        F.collect_list(F.struct("accession")).over(later)["accession"].alias("views"))
+    key = ["company", *(c for c in schemas.FACT_KEY if c != "cik")]
+    following = F.lead("n").over(Window.partitionBy(*key).orderBy("n", "line_no"))
+    facts = st.filing_facts(wide, filings).join(seen, "accession").select(*key, "value", "line_no", "n", "views")
+    facts = facts.repartition("company")  # equal labels lie together, so later steps move few bytes
+    held = facts.withColumn("views", F.slice("views", F.lit(1), F.coalesce(following - F.col("n"), F.lit(span))))
+    held = staged(held.filter(F.size("views") > 0).drop("company", "n"), "facts-as-known")
+    # Small files hold very many facts here, so by their size Spark would broadcast far too much.
+    return held.withColumn("cik", F.explode("views")).select(*schemas.FACTS.fieldNames()).hint("merge")
 
 
 def known_on(days: DataFrame, versions: DataFrame) -> DataFrame:
