@@ -106,6 +106,11 @@ def test_history_reads_statements_once(spark):
     assert files and not any("statement_lines" in f for f in files)
 
 
+def test_backtest_values_filings_once(spark):
+    files = valuation.projection_backtest(spark, data_dir(FOLDER)).inputFiles()
+    assert len({os.path.dirname(f) for f in files}) == 1
+
+
 def test_projection_errors(spark):
     def filing(accession, year, revenue, status="ok", month=12):
         return (accession, "10-K", status, "Fabless", revenue, 0.13, 0.2, 0.0, 0.0, 1.0, "company",

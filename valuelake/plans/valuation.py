@@ -18,6 +18,7 @@ from valuelake.operators import profile as pf
 from valuelake.operators import simulation as sm
 from valuelake.operators import valuation as va
 from valuelake.plans.metrics import resolution, rules_for
+from valuelake.sources.staging import staged
 from valuelake.sources.tables import read_table
 
 PROFILE_METRICS = ["revenue", "operating_cash_flow", "capex", "cash", "long_term_debt",
@@ -120,7 +121,8 @@ def valuation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each scenario's projected revenue missed what companies later reported."""
-    return hs.error_summary(hs.projection_errors(_profiles_as_known(spark, data_dir)))
+    profiles = staged(_profiles_as_known(spark, data_dir), "profiles")
+    return hs.error_summary(hs.projection_errors(profiles))
 
 
 def cash_flow_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
