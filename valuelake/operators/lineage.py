@@ -32,14 +32,19 @@ def label_lineage(lines: DataFrame) -> DataFrame:
     line when different filings give the same amount for the same date under them, and no
     filing has both. Amounts are compared in whole units; zero says nothing. Labels that are
     connected over others are one line too.
+
+    Companies are dealt over a fixed number of tasks (``spark.sql.shuffle.partitions``): lines
+    repeat so much that, by their compressed size, Spark would give far too many to one task.
     """
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.repartition(parts, "cik")
     label = normalize_label(strip_spaces("label")).alias("label")
     held = lines.select(*STATEMENT, "accession", "filed", label).filter(F.col("label") != "")
     labels = staged(held.groupBy(*STATEMENT, "label").agg(
         F.collect_set("accession").alias("filings"), F.max(F.struct("filed", "accession")).alias("last")), "labels")
     pairs = _same_amount(lines)
     for side in ("a", "b"):
-        pairs = pairs.join(labels.select(*STATEMENT, F.col("label").alias(side), F.col("filings").alias(f"in_{side}")),
+        pairs = pairs.hint("shuffle_hash").join(labels.select(*STATEMENT, F.col("label").alias(side), F.col("filings").alias(f"in_{side}")),
                            [*STATEMENT, side])
     apart = pairs.filter(~F.arrays_overlap("in_a", "in_b"))
     nodes = [F.struct(*STATEMENT, F.col(side).alias("label")).alias(side) for side in ("a", "b")]
