@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from brute import resolve
 from conftest import data_dir, normed, rows_of
@@ -207,3 +208,19 @@ def test_random_labels_match_brute_force(spark, seed):
         want = resolve(dicts, rules.rows, periods=periods, steps=steps)
         assert rows_of(res.series) == normed(want)
         assert rows_of(res.assignment) == normed(steps["assignment"])
+
+
+@pytest.mark.parametrize("scoped", [True, False])
+def test_usable_lines_resolve_like_all_lines(spark, scoped):
+    """Made-up facts with lost, blank and repeated ones: fewer are kept, and no metric changes."""
+    rows = _random_facts(4)
+    rows += rows[:50]
+    rows += [(*r[:2], *odd, *r[4:]) for r in rows[:9] for odd in ((None, "Revenue"), (IS, None), (IS, ""), (BS, "-"))]
+    custom = R.MetricRequest("custom_ab", aliases=["a b", "a b c", "b"], statement_type="")
+    rules = R.MetricRules(["revenue", "capex", "cash", *([] if scoped else [custom])])
+    facts = spark.createDataFrame(rows, schemas.FACTS)
+    usable = mt.usable_lines(facts.withColumn("label", F.concat(F.lit("\u00a0"), "concept_id")), rules).drop("label")
+    assert 0 < usable.count() < len(rows)
+    want, got = mt.Resolution(facts, rules), mt.Resolution(usable, rules)
+    assert rows_of(got.series) == rows_of(want.series)
+    assert rows_of(got.assignment) == rows_of(want.assignment)

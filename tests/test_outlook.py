@@ -106,6 +106,13 @@ def test_history_reads_statements_once(spark):
     assert files and not any("statement_lines" in f for f in files)
 
 
+def test_history_stores_no_facts_that_no_metric_can_use(spark):
+    files = valuation.valuation_history(spark, data_dir(FOLDER)).inputFiles()
+    facts = spark.read.parquet(*[f for f in files if "facts-as-known" in f])
+    labels = {r.concept_id for r in facts.select("concept_id").distinct().collect()}
+    assert labels and "Gross profit" not in labels
+
+
 def test_backtest_values_filings_once(spark):
     files = valuation.projection_backtest(spark, data_dir(FOLDER)).inputFiles()
     assert len({os.path.dirname(f) for f in files}) == 1

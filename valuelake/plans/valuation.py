@@ -104,8 +104,9 @@ def simulate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def _profiles_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per annual filing, from what was known when it was filed."""
     filings = hs.annual_filings(read_table(spark, data_dir, "filings"))
-    facts = hs.facts_as_known(read_table(spark, data_dir, "statement_lines"), filings)
-    series = mt.Resolution(facts, rules_for(PROFILE_METRICS)).series
+    rules = rules_for(PROFILE_METRICS)
+    lines = mt.usable_lines(read_table(spark, data_dir, "statement_lines"), rules)
+    series = mt.Resolution(hs.facts_as_known(lines, filings), rules).series
     known = pf.with_measures(pf.valuation_inputs(series)).withColumn("revenue_date", pf.newest_revenue_date())
     views = filings.select(F.col("accession").alias("cik"), "form", F.col("cik").alias("company"), "filed")
     return pf.company_profiles(known, views, ["latest_revenue", "revenue_date"])
