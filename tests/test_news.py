@@ -11,7 +11,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck
+from conftest import data_dir, duck, rows_of
 from valuelake import schemas
 from valuelake.operators import articles as ar
 from valuelake.operators import news as nw
@@ -286,3 +286,15 @@ def test_extract_body_on_random_well_formed_pages():
         before, _ = _random_tree(rnd)
         page = f"<html><body><p>{before}</p><div class=\"top caas-body\">{body}</div><p>tail</p></body></html>"
         assert ar.extract_body(page) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_tracked_news(spark, folder):
+    """Repeated news go before they are matched with tickers, and no other row is lost."""
+    columns = ["ticker", "link", "providerPublishTime"]
+    found = news.tracked_news(spark, data_dir(folder), distinct=columns)
+    assert found.columns == columns
+    assert rows_of(found) == rows_of(news.tracked_news(spark, data_dir(folder)).select(*columns).distinct())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan
+    assert plan.index("Join Inner") < plan.index("Aggregate [ticker")

news_with_valuation: drop repeated news before matching them with tickers

Symptom: news_with_valuation shuffled 168 MB for 40 MB of input tables.
Evidence: the valuations behind it moved 135 MB, most of it lines that no metric can use, which valuation_history now drops first. The feed was scanned twice, and all 470,000 items were shuffled by ticker (20 MB and 3 MB) before repeated ones were dropped.
Fix: repeated news go first, and the news and their days share one shuffle, by ticker, link and day, so a ticker with very much news is spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1429 -> 1112 s, shuffle 1.74 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.47 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 374 -> 226 MB; at 6 GB of input CPU 5434 -> 3334 s, shuffle 12.49 -> 4.48 GB, spill 1.59 -> 0.00 GB, read 2.86 -> 2.81 GB, longest task 84 -> 58 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1688 -> 1031 s, shuffle 1.74 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.47 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 374 -> 226 MB.

@@ -65,7 +65,7 @@ def news_with_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     spread over its days.
     """
     item = ["ticker", "link", "providerPublishTime"]
-    news = tracked_news(spark, data_dir).select(*item).distinct()
+    news = tracked_news(spark, data_dir, distinct=item)
     keys = normalized_company_keys(spark, data_dir).select("cik", "ticker").filter(F.col("ticker") != "").distinct()
     days = news.select("ticker", F.col("providerPublishTime").alias("day")).distinct().join(keys, "ticker")
     versions = _side_by_side(valuation_history(spark, data_dir), "cik", "accession", "filed", "status")

@@ -8,6 +8,7 @@ news and post tables are append-only with fixed schemas.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +64,16 @@ def _wanted_texts(spark: SparkSession, data_dir: str, news: DataFrame) -> DataFr
     return ar.article_text(pages.join(wanted, "url", "left_semi"))
 
 
-def tracked_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unified news of tracked tickers only."""
-    return unified_news(spark, data_dir).join(tracked_tickers(spark, data_dir), "ticker", "left_semi")
+def tracked_news(spark: SparkSession, data_dir: str, distinct: Sequence[str] = ()) -> DataFrame:
+    """Unified news of tracked tickers only.
+
+    With ``distinct``, which has to name the ticker, only those columns, and equal rows once.
+    """
+    news, tickers = unified_news(spark, data_dir), tracked_tickers(spark, data_dir)
+    if distinct:
+        # Spark would move a semi-join below the distinct, and so shuffle every repeated row by ticker.
+        return news.select(*distinct).distinct().join(tickers, "ticker").select(*distinct)
+    return news.join(tickers, "ticker", "left_semi")
 
 
 def collect_news(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
